@@ -123,7 +123,7 @@ def _run_master(spark, raw, stage_path, master_path, table, schema_location, wri
 
     staged = spark.read.schema(schemas.CLEAN_TXN).parquet(stage_path)
     master = master_from_clean(staged)
-    if write_gate is not None and not write_gate(master):
+    if write_gate is not None and not write_gate(master, rows_in, rows_out):
         log.warning("quality gate failed; master at %s left untouched", master_path)
         return MasterRun(table, master_path, rows_in, rows_out, rows_in - rows_out, -1)
     sinks.parquet_overwrite(master, master_path)

@@ -149,3 +149,124 @@ DUPLICATE_IDS = _BASE + """
 SELECT id, count(*) AS lines,
        count(DISTINCT (name, company_id, amount, status, created_at, paid_at)) AS versions
 FROM clean GROUP BY id HAVING count(*) >= 2"""
+
+# Profiles of the raw lines: null tokens and trimming only.
+_PROFILE = f"WITH {_TEXT}\n"
+
+COLUMN_VALIDITY = _PROFILE + f"""
+, v AS (
+  SELECT
+    regexp_full_match(id, '[0-9a-fA-F]{{40}}') AS id_ok,
+    name <> '' AND NOT contains(name, '0x') AS name_ok,
+    regexp_full_match(company_id, '[0-9a-fA-F]{{40}}') AS company_id_ok,
+    ({_amount('amount')}) IS NOT NULL AS amount_ok,
+    status IN {_VALID} AS status_ok,
+    ({_date('created_at')}) IS NOT NULL AS created_at_ok,
+    ({_date('paid_at')}) IS NOT NULL AS paid_at_ok,
+    id IS NULL AS id_null, name IS NULL AS name_null, company_id IS NULL AS company_id_null,
+    amount IS NULL AS amount_null, status IS NULL AS status_null, created_at IS NULL AS created_at_null,
+    paid_at IS NULL AS paid_at_null
+  FROM text
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c}_null) AS missing, "
+    f"count(*) FILTER (WHERE NOT {c}_null AND NOT coalesce({c}_ok, false)) AS malformed, "
+    f"count(*) FILTER (WHERE NOT {c}_null AND coalesce({c}_ok, false)) AS valid FROM v"
+    for c in ("id", "name", "company_id", "amount", "status", "created_at", "paid_at")
+)
+
+KEY_UNIQUENESS = _PROFILE + """
+, k1 AS (SELECT id, count(*) AS n FROM text WHERE id IS NOT NULL GROUP BY id),
+k2 AS (SELECT name, company_id, amount, created_at, count(*) AS n FROM text
+       WHERE name IS NOT NULL AND company_id IS NOT NULL AND amount IS NOT NULL AND created_at IS NOT NULL
+       GROUP BY ALL)
+SELECT 'id' AS key_columns, coalesce(sum(n), 0)::BIGINT AS rows, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n >= 2) AS duplicated_keys, coalesce(sum(n), 0)::BIGINT - count(*) AS duplicate_rows FROM k1
+UNION ALL
+SELECT 'name,company_id,amount,created_at', coalesce(sum(n), 0)::BIGINT, count(*),
+       count(*) FILTER (WHERE n >= 2), coalesce(sum(n), 0)::BIGINT - count(*) FROM k2"""
+
+NAME_COMPANY_DEPENDENCY = _BASE + """
+SELECT 'name_to_company' AS direction, name AS value, count(*) AS partners, sum(freq)::BIGINT AS lines
+FROM pairs GROUP BY name HAVING count(*) >= 2
+UNION ALL
+SELECT 'company_to_name', company_id, count(*), sum(freq)::BIGINT FROM pairs GROUP BY company_id HAVING count(*) >= 2"""
+
+_AMOUNT_ROWS = f"""
+, a AS (
+  SELECT CASE WHEN status IN {_VALID} THEN status ELSE 'unknown' END AS status, amount AS t,
+         CASE WHEN regexp_full_match(amount, {_NUM}) THEN TRY_CAST(amount AS DOUBLE) END AS x
+  FROM text
+),
+b AS (SELECT status, t, x FROM a UNION ALL SELECT NULL, t, x FROM a)
+"""
+
+AMOUNT_DISTRIBUTION = _PROFILE + _AMOUNT_ROWS + """
+SELECT status,
+       count(*) FILTER (WHERE x >= 0 AND x < 1e9) AS valid_rows,
+       quantile_cont(x, 0.99) FILTER (WHERE x >= 0 AND x < 1e9) AS p99,
+       quantile_cont(x, 0.999) FILTER (WHERE x >= 0 AND x < 1e9) AS p999,
+       max(x) FILTER (WHERE x >= 0 AND x < 1e9) AS max_valid,
+       count(*) FILTER (WHERE x IS NOT NULL AND (isnan(x) OR isinf(x) OR x >= 1e9)) AS outliers,
+       count(*) FILTER (WHERE x < 0) AS negatives,
+       count(*) FILTER (WHERE x = 0) AS zeros,
+       count(*) FILTER (WHERE t IS NOT NULL AND x IS NULL) AS unparseable
+FROM b GROUP BY status"""
+
+STATUS_DOMAIN = _PROFILE + f"""
+SELECT status, count(*) AS n, coalesce(status IN {_VALID}, false) AS valid FROM text GROUP BY status"""
+
+_FORMAT_CASE = lambda c: (
+    f"CASE WHEN {c} IS NULL THEN 'null' "
+    f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL THEN 'dashed' "
+    f"WHEN regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL THEN 'compact' "
+    f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}') "
+    f"AND try_strptime({c}, '%Y-%m-%dT%H:%M:%S') IS NOT NULL THEN 'datetime' ELSE 'unparsed' END"
+)
+
+DATE_FORMATS = f"""
+WITH n AS (SELECT {_nt('created_at')} AS created_at, {_nt('paid_at')} AS paid_at FROM txn_raw),
+d AS (
+  SELECT 'created_at' AS column_name, {_FORMAT_CASE('created_at')} AS format, {_date('created_at')} AS v FROM n
+  UNION ALL
+  SELECT 'paid_at', {_FORMAT_CASE('paid_at')}, {_date('paid_at')} FROM n
+)
+SELECT column_name, format, count(*) AS rows, min(v) AS min_date, max(v) AS max_date FROM d GROUP BY ALL"""
+
+PAID_AT_BY_STATUS = _PROFILE + f"""
+, s AS (
+  SELECT CASE WHEN status IN {_VALID} THEN status ELSE 'unknown' END AS status, {_date('paid_at')} AS p FROM text
+)
+SELECT status, count(*) AS rows, count(*) FILTER (WHERE p IS NULL) AS paid_at_null,
+       count(*) FILTER (WHERE p IS NOT NULL) AS paid_at_set, status IN {_UNPAID} AS unpaid,
+       CASE WHEN status IN {_UNPAID} THEN count(*) FILTER (WHERE p IS NOT NULL)
+            ELSE count(*) FILTER (WHERE p IS NULL) END AS mismatches
+FROM s GROUP BY status"""
+
+_RULES = (
+    ("amount_invalid", f"amount IS NOT NULL AND ({_amount('amount')}) IS NULL"),
+    ("amount_missing", "amount IS NULL"),
+    ("company_id_malformed", "company_id IS NOT NULL AND NOT regexp_full_match(company_id, '[0-9a-fA-F]{40}')"),
+    ("company_id_missing", "company_id IS NULL"),
+    ("created_at_invalid", f"created_at IS NOT NULL AND ({_date('created_at')}) IS NULL"),
+    ("created_at_missing", "created_at IS NULL"),
+    ("id_malformed", "id IS NOT NULL AND NOT regexp_full_match(id, '[0-9a-fA-F]{40}')"),
+    ("id_missing", "id IS NULL"),
+    ("name_corrupt", "contains(name, '0x')"),
+    ("name_missing", "name IS NULL"),
+    ("paid_at_before_created", f"({_date('paid_at')}) < ({_date('created_at')})"),
+    ("paid_at_invalid", f"paid_at IS NOT NULL AND ({_date('paid_at')}) IS NULL"),
+    ("status_invalid", f"NOT coalesce(status IN {_VALID}, false)"),
+)
+
+QUARANTINE = _PROFILE + """
+, r AS (
+  SELECT src_file, src_line,
+         list_filter([""" + ", ".join(
+    f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in _RULES) + """], lambda x: x IS NOT NULL) AS reasons,
+         NOT coalesce(regexp_full_match(id, '[0-9a-fA-F]{40}'), false) AS dropped
+  FROM text
+)
+SELECT src_file, src_line, reasons, dropped FROM r WHERE len(reasons) > 0"""
+
+MASTER_ROW_COUNT = _BASE + "SELECT count(*) AS table_rows FROM master"
