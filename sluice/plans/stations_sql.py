@@ -237,3 +237,5 @@ SELECT a.object_key, a.system_id, a.snapshot_ts, a.received_at,
        date_diff('second', a.snapshot_ts, a.received_at) AS delay_seconds, count(*) AS newer_before
 FROM ok a JOIN ok b ON a.system_id = b.system_id AND b.lu > a.lu AND b.received_at < a.received_at
 GROUP BY ALL"""
+
+PARTITION_ROWS = _BASE + "SELECT dt, count(*) AS rows FROM merged GROUP BY dt"
