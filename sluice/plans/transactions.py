@@ -59,6 +59,11 @@ def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     prepared = prepared_lines(raw)
     mapping = imputation.dominant_mapping(imputation.pair_frequency(prepared))
+    return clean_with_mapping(prepared, mapping, keep)
+
+
+def clean_with_mapping(prepared: DataFrame, mapping: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Imputation from a given mapping, then the business rules, on prepared lines."""
     kept = cleaning.drop_missing_key(prepared).select(*TXN_COLUMNS, *keep)
     repaired = imputation.impute_pair(kept, mapping)
     return cleaning.apply_business_rules(repaired).select(*TXN_COLUMNS, *keep)
