@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.operators import forecast
 from sluice.plans import stations as S
 from sluice.sources import schemas, station_feed, tables
 
@@ -315,3 +316,8 @@ def distinct_stations_table(spark, data_dir):
 
 def late_payloads_table(spark, data_dir):
     return late_payloads(tables.station_payloads(spark, data_dir))
+
+
+def bikes_forecast_table(spark, data_dir):
+    """Bikes available per station for the six hours after its last reading."""
+    return forecast.forecast_bikes(station_readings_latest_day(_status(spark, data_dir)))
