@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import cleaning, imputation, stats
+from sluice.operators.projection import evaluate_once
 from sluice.sources import schemas, sinks, tables
 from sluice import workspace
 
@@ -37,8 +38,12 @@ DEFAULT_MASTER_TABLE = "bronze.transactions_master"
 
 
 def prepared_lines(raw: DataFrame) -> DataFrame:
-    """Text cleaning that comes before imputation; other columns pass through."""
-    return cleaning.prepare_text(raw, TXN_COLUMNS)
+    """Text cleaning that comes before imputation; other columns pass through.
+
+    Evaluated once per line, since several filters (kept ids, lines needing
+    repair) test the cleaned values.
+    """
+    return evaluate_once(cleaning.prepare_text(raw, TXN_COLUMNS))
 
 
 def name_company_pairs(raw: DataFrame) -> DataFrame:

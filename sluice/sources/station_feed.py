@@ -40,7 +40,10 @@ def decode_documents(payloads: DataFrame) -> DataFrame:
         F.col("body"), schemas.FEED_DOCUMENT,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    parsed = payloads.withColumn("_doc", doc)
+    # The parse is the output of a (one-element) generator, so the optimizer
+    # cannot inline it into every filter and column derived from it: each
+    # body is parsed exactly once.
+    parsed = payloads.select("*", F.explode(F.array(doc)).alias("_doc"))
     stations = F.col("_doc.data.stations")
     last_updated = numbers.integer_bigint(F.col("_doc.last_updated"))
     # Required fields absent from every element, in sorted order.

@@ -16,6 +16,21 @@ _SCHEMAS = {
 }
 
 
+def ensure_parallelism(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer input splits.
+
+    A landed file with one or two Parquet row groups is read by one or two
+    tasks, which leaves the CPU-heavy text parsing on a couple of cores. Only
+    then is the scan hash-repartitioned on its key columns (no sort, unlike a
+    round-robin repartition); inputs with at least as many splits as cores
+    (any large input) are left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -26,15 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_raw")
+    return ensure_parallelism(read_table(spark, data_dir, "txn_raw"), ("src_file", "src_line"))
 
 
 def txn_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_files")
+    return ensure_parallelism(read_table(spark, data_dir, "txn_files"), ("file_name",))
 
 
 def station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "station_payloads")
+    return ensure_parallelism(read_table(spark, data_dir, "station_payloads"), ("object_key",))
 
 
 def station_status_stored(spark: SparkSession, data_dir: str) -> DataFrame:
