@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.workspace import ensure_checkpoint_dir
+
 MAX_ROUNDS = 100
 
 
@@ -22,6 +24,7 @@ def pair_components(pairs: DataFrame, min_freq: int = 5, a: str = "name", b: str
     Columns: node_type, node_value, entity_id (the smallest company id of the
     component, code-point order) and entity_size (nodes in the component).
     """
+    ensure_checkpoint_dir(pairs.sparkSession)
     edges = pairs.where(F.col("freq") >= F.lit(min_freq)).select(
         F.struct(F.lit(a).alias("t"), F.col(a).alias("v")).alias("n"),
         F.struct(F.lit(b).alias("t"), F.col(b).alias("v")).alias("c"),

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import text
+from sluice.operators.projection import evaluate_once
 from sluice.sources import schemas
 
 # A comma followed by an even number of quotes up to the end of the line is
 # outside any quoted field.
 FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 LINE_BREAK = "\r?\n"
+# White space characters as a regular-expression class body.
+_CLASS = "".join(f"\\x{{{ord(c):04X}}}" for c in text.WHITESPACE_CHARS)
 
 
 def _unquote_expr(field: Column) -> Column:
@@ -33,10 +36,17 @@ def split_lines(files: DataFrame, keep: Sequence[str] = ("file_name", "landed_at
     """One row per line of every body: ``keep`` columns, the header fields,
     line_no (1-based; the header is line 1) and the raw line."""
     first = F.regexp_extract(F.col("body"), "^([^\\r\\n]*)", 1)
-    header = F.transform(F.split(first, FIELD_SEPARATOR),
-                         lambda h: F.btrim(_unquote_expr(h), F.lit(text.WHITESPACE_CHARS)))
-    return files.select(
-        *keep, header.alias("_header"), F.posexplode(F.split(F.col("body"), LINE_BREAK)).alias("_pos", "line")
+    # Header names hold no commas: drop quotes and white space around every
+    # comma and at both ends, then split. Plain expressions only, so the
+    # header is computed once per file next to the line explode.
+    edge = f"[{_CLASS}\"]*"
+    names = F.regexp_replace(F.regexp_replace(first, f"{edge},{edge}", ","), f"^{edge}|{edge}$", "")
+    header = F.split(names, ",")
+    # The header is computed below the explode, so the exploded lines carry
+    # only the small header array, never a copy of the whole body.
+    with_header = files.select(*keep, header.alias("_header"), "body")
+    return with_header.select(
+        *keep, "_header", F.posexplode(F.split(F.col("body"), LINE_BREAK)).alias("_pos", "line")
     ).select(*keep, "_header", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
@@ -54,7 +64,8 @@ def scan_bodies(files: DataFrame, columns: Sequence[str] = schemas.TXN_COLUMNS,
     blank = F.btrim(F.col("line"), F.lit(text.WHITESPACE_CHARS)) == F.lit("")
     data = lines.where((F.col("line_no") > 1) & ~blank)
     fields = F.split(F.col("line"), FIELD_SEPARATOR)
-    data = data.withColumn("_parts", fields)
+    # Split each line once; the seven columns then read the parts.
+    data = evaluate_once(data.withColumn("_parts", fields))
     cols = {}
     for c in columns:
         idx = F.array_position(F.col("_header"), F.lit(c)) - 1
