@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import dedup
-from sluice.sources import schemas, sinks, station_feed, tables
+from sluice.sources import landed_files, schemas, sinks, station_feed, tables
 from sluice.storage import path_exists
 
 log = logging.getLogger("sluice.stations")
@@ -143,8 +143,8 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, table_path: str, t
         sinks.partition_sync(spark, table)
         return run
 
-    existing = read_status_table(spark, table_path)
-    stored_touched = existing.where(F.col("dt").isin(days)) if existing is not None else None
+    stored_touched = (landed_files.partition_scan(spark, table_path, days)
+                      if path_exists(spark, table_path) else None)
     merged_path = f"{run_dir}/merged"
     sinks.parquet_overwrite(keep_last_readings(stored_touched, incoming), merged_path)
     merged = spark.read.schema(schemas.STATION_STATUS).parquet(merged_path)

@@ -38,12 +38,8 @@ DEFAULT_MASTER_TABLE = "bronze.transactions_master"
 
 
 def prepared_lines(raw: DataFrame) -> DataFrame:
-    """Text cleaning that comes before imputation; other columns pass through.
-
-    Evaluated once per line, since several filters (kept ids, lines needing
-    repair) test the cleaned values.
-    """
-    return evaluate_once(cleaning.prepare_text(raw, TXN_COLUMNS))
+    """Text cleaning that comes before imputation; other columns pass through."""
+    return cleaning.prepare_text(raw, TXN_COLUMNS)
 
 
 def name_company_pairs(raw: DataFrame) -> DataFrame:
@@ -68,8 +64,13 @@ def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def clean_with_mapping(prepared: DataFrame, mapping: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Imputation from a given mapping, then the business rules, on prepared lines."""
-    kept = cleaning.drop_missing_key(prepared).select(*TXN_COLUMNS, *keep)
+    """Imputation from a given mapping, then the business rules, on prepared lines.
+
+    The prepared values are computed once per line here, since several
+    filters (kept ids, lines needing repair) test them; the pair counts read
+    the same lines without this step, so their scan keeps only two columns.
+    """
+    kept = cleaning.drop_missing_key(evaluate_once(prepared.select(*TXN_COLUMNS, *keep)))
     repaired = imputation.impute_pair(kept, mapping)
     return cleaning.apply_business_rules(repaired).select(*TXN_COLUMNS, *keep)
 
@@ -125,8 +126,7 @@ def _run_master(spark, raw, stage_path, master_path, table, schema_location, wri
     counted = prepared.observe(
         obs, F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("id").isNotNull()).alias("rows_out")
     )
-    kept = cleaning.drop_missing_key(counted).select(*TXN_COLUMNS)
-    clean = cleaning.apply_business_rules(imputation.impute_pair(kept, mapping)).select(*TXN_COLUMNS)
+    clean = clean_with_mapping(counted, mapping)
     sinks.parquet_overwrite(clean, stage_path)
     metrics = obs.get
     rows_in, rows_out = int(metrics["rows_in"]), int(metrics["rows_out"])
