@@ -101,8 +101,9 @@ def amount_distribution(prepared: DataFrame, status: Column, amount: str = "amou
         F.count_if(F.col("_text").isNotNull() & F.col("_x").isNull()).alias("unparseable"),
     ]
     # Cleaned statuses are never NULL, so the overall profile is the group
-    # whose status is NULL.
-    both = df.unionByName(df.withColumn("status", F.lit(None).cast("string")))
+    # whose status is NULL: every line feeds its own status and that group,
+    # from one scan.
+    both = df.select(F.explode(F.array(F.col("status"), F.lit(None).cast("string"))).alias("status"), "_text", "_x")
     summary = both.groupBy("status").agg(*aggs)
     pct = quantiles.exact_percentiles(both.where(valid), "status", "_x", list(qs))
     wide = pct.groupBy(F.col("status").alias("_s")).agg(
