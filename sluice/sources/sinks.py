@@ -22,10 +22,11 @@ def partition_overwrite(df: DataFrame, path: str, by: Sequence[str], files_per_p
                         sort_within: Sequence[str] = ()) -> None:
     """Replace exactly the partitions present in ``df``; other partitions keep their files.
 
-    Rows are hash-repartitioned on the partition columns first, so each
-    partition value is written by one task (one file per partition value by
-    default, the layout a daily table wants); ``files_per_partition`` spreads
-    a large partition over several files by adding a salt to the key.
+    Rows are rebalanced on the partition columns: adaptive execution then
+    merges small partition values into few tasks (a day in one file when it
+    is small) and splits a large value over several tasks of the advisory
+    size, so no single task writes a whole large day. ``files_per_partition``
+    instead salts each value over a fixed number of files.
     """
     from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def partition_overwrite(df: DataFrame, path: str, by: Sequence[str], files_per_p
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in by], salt)
     else:
-        df = df.repartition(*[F.col(c) for c in by])
+        df = df.hint("rebalance", *by)
     if sort_within:
         df = df.sortWithinPartitions(*by, *sort_within)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -56,3 +56,22 @@ def test_partition_scan_prunes_days(spark):
     assert [r.station_id for r in scan.collect()] == ["2"]
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [dt#" in plan and "2024-01-02" in plan
+
+
+def test_large_partitions_are_split_over_files(spark):
+    from sluice.sources import sinks
+
+    folder = tempfile.mkdtemp(prefix="split-")
+    rows = spark.range(0, 200000).select(F.lit("2024-01-01").alias("dt"), F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("h"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    try:
+        sinks.partition_overwrite(rows, f"{folder}/t", ["dt"], sort_within=("id",))
+    finally:
+        spark.conf.set(key, before)
+    files = [f for f in os.listdir(f"{folder}/t/dt=2024-01-01") if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert spark.read.parquet(f"{folder}/t").count() == 200000
+    sinks.partition_overwrite(rows, f"{folder}/u", ["dt"], files_per_partition=3)
+    assert len([f for f in os.listdir(f"{folder}/u/dt=2024-01-01") if f.endswith(".parquet")]) <= 3
