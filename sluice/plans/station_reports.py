@@ -174,6 +174,33 @@ def stockout_episodes(status: DataFrame) -> DataFrame:
     ).select("station_id", "kind", "start_ts", "end_ts", "readings")
 
 
+def capacity_changes(status: DataFrame) -> DataFrame:
+    """Per station and day: readings whose total capacity differs from the previous reading.
+
+    Capacity is bikes available + bikes disabled + docks available + docks
+    disabled (negative sentinels count as zero); a change means docks were
+    added, removed or taken out of service. Windows run per station-day,
+    with the previous day's last capacity carried through a per-day table.
+    """
+    part = lambda c: F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0))
+    cap = part("num_bikes_available") + part("num_bikes_disabled") + part("num_docks_available") + part("num_docks_disabled")
+    r = station_readings_latest_day(status).select(
+        "station_id", "last_reported", cap.alias("capacity"), F.to_date("last_reported").alias("day"))
+    in_day = Window.partitionBy("station_id", "day").orderBy("last_reported")
+    r = r.withColumn("_prev", F.lag("capacity").over(in_day))
+    per_day = r.groupBy("station_id", "day").agg(F.max_by("capacity", "last_reported").alias("_last"))
+    carry = per_day.withColumn(
+        "_carry", F.lag("_last").over(Window.partitionBy("station_id").orderBy("day"))).select("station_id", "day", "_carry")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    return (
+        r.join(carry, ["station_id", "day"], "left")
+        .groupBy("station_id", "day")
+        .agg(F.count(F.lit(1)).alias("readings"),
+             F.count_if(F.col("capacity") != prev).alias("capacity_changes"),
+             F.min("capacity").alias("min_capacity"), F.max("capacity").alias("max_capacity"))
+    )
+
+
 # Reports over the landed documents.
 
 def bikes_per_snapshot(payloads: DataFrame) -> DataFrame:
@@ -321,3 +348,7 @@ def late_payloads_table(spark, data_dir):
 def bikes_forecast_table(spark, data_dir):
     """Bikes available per station for the six hours after its last reading."""
     return forecast.forecast_bikes(station_readings_latest_day(_status(spark, data_dir)))
+
+
+def capacity_changes_table(spark, data_dir):
+    return capacity_changes(_status(spark, data_dir))

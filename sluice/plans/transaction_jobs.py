@@ -259,6 +259,26 @@ def distinct_ids_approx(clean: DataFrame, exact_below: int = 1000, rsd: float =
     return joined
 
 
+def brand_day_anomalies(daily: DataFrame, factor: float = 5.0, min_days: int = 7,
+                        accuracy: int = 10000) -> DataFrame:
+    """Brand-days whose amount sum is more than ``factor`` times the brand's median day.
+
+    The median comes from a mergeable quantile sketch per brand over the
+    daily statistics (one row per brand and day), so the data shuffled is
+    the small aggregate, never the transactions.
+    """
+    named = daily.where(F.col("name").isNotNull() & F.col("created_at").isNotNull())
+    medians = named.groupBy("name").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.percentile_approx("amount_sum_by_name_day", 0.5, accuracy).alias("median_day_sum"))
+    return (
+        named.join(medians.where(F.col("days") >= min_days), "name")
+        .where(F.col("amount_sum_by_name_day") > F.lit(factor) * F.col("median_day_sum"))
+        .select("name", "created_at", "amount_sum_by_name_day", "median_day_sum",
+                (F.col("amount_sum_by_name_day") / F.col("median_day_sum")).alias("ratio"), "days")
+    )
+
+
 # Jobs over a folder of landed tables; each takes (spark, data_dir).
 
 def _raw(spark, data_dir):
@@ -380,3 +400,7 @@ def entity_components_table(spark, data_dir):
 def quality_gate_table(spark, data_dir):
     run_dir, table = _run(spark, "transactions_quality_gate")
     return quality.gated_master_run(spark, _raw(spark, data_dir), run_dir, table)
+
+
+def brand_day_anomalies_table(spark, data_dir):
+    return brand_day_anomalies(stats.daily_stats(T.cleaned_transactions(spark, data_dir)))

@@ -4,6 +4,7 @@ versions, error bounds or held-out accuracy."""
 from __future__ import annotations
 
 import csv
+import math
 import tempfile
 from collections import Counter, defaultdict
 
@@ -167,3 +168,43 @@ def test_forecast_beats_persistence_on_held_out_hours(spark):
     assert score.mae_forecast < score.mae_last_value
     fc = R.bikes_forecast_table(spark, data_dir("sf0.01")).collect()
     assert all(0 <= r.bikes_forecast for r in fc) and {r.horizon_hours for r in fc} == set(range(1, 7))
+
+
+def test_capacity_changes_match_brute_force(spark, sf):
+    readings = R.station_readings_latest_day(S.status_rows(spark, sf)).collect()
+    by_station = defaultdict(list)
+    for r in readings:
+        cap = sum(max(v or 0, 0) for v in (r.num_bikes_available, r.num_bikes_disabled,
+                                           r.num_docks_available, r.num_docks_disabled))
+        by_station[r.station_id].append((r.last_reported, cap))
+    want = {}
+    for sid, items in by_station.items():
+        items.sort()
+        prev = None
+        for ts, cap in items:
+            key = (sid, ts.date())
+            n, ch, lo, hi = want.get(key, (0, 0, cap, cap))
+            want[key] = (n + 1, ch + (prev is not None and cap != prev), min(lo, cap), max(hi, cap))
+            prev = cap
+    got = {(r.station_id, r.day): (r.readings, r.capacity_changes, r.min_capacity, r.max_capacity)
+           for r in R.capacity_changes_table(spark, sf).collect()}
+    assert got == want
+
+
+def test_brand_day_anomalies_match_exact_medians(spark, sf):
+    from sluice.operators import stats
+
+    daily = stats.daily_stats(T.cleaned_transactions(spark, sf)).collect()
+    sums = defaultdict(list)
+    for r in daily:
+        if r.name is not None and r.created_at is not None:
+            sums[r.name].append((r.created_at, r.amount_sum_by_name_day))
+    want = set()
+    for name, items in sums.items():
+        if len(items) < 7:
+            continue
+        values = sorted(v for _, v in items)
+        median = values[math.ceil(0.5 * len(values)) - 1]
+        want |= {(name, d) for d, v in items if v > 5 * median}
+    got = {(r.name, r.created_at) for r in J.brand_day_anomalies_table(spark, sf).collect()}
+    assert got == want
