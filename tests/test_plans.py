@@ -46,3 +46,24 @@ def test_feed_bodies_are_parsed_once(spark, sf):
 def test_top_days_is_a_distributed_top_k(spark, sf):
     plan = plan_of(T.top_brand_days_report(spark, sf))
     assert "TakeOrderedAndProject" in plan or "TopK" in plan or "GlobalLimit" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf):
+    from sluice.streaming import hourly_bikes
+    from sluice.sources import tables
+
+    def run():
+        readings = sorted(tuple(r) for r in S.readings_clean_table(spark, sf).collect())
+        hourly = sorted(tuple(r) for r in hourly_bikes.hourly_bikes_batch(tables.station_payloads(spark, sf)).collect())
+        occupancy = sorted(tuple(r) for r in R.hourly_occupancy_table(spark, sf).collect())
+        return readings, hourly, occupancy
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = run()
+        spark.conf.set(key, "America/Mexico_City")
+        assert run() == utc
+    finally:
+        spark.conf.set(key, before)
