@@ -111,27 +111,28 @@ def changed_partitions(old: DataFrame, new: DataFrame) -> DataFrame:
     return joined.where(differs).select(F.coalesce("n.created_at", "o.created_at").alias("created_at"))
 
 
-def write_current(spark: SparkSession, new_state: DataFrame, path: str, stage: str) -> list:
+def write_current(spark: SparkSession, new_state: DataFrame, path: str) -> list | None:
     """Rewrite only the created_at partitions whose rows changed.
 
-    The comparison runs on per-partition digests (partial aggregates), and
-    only the changed partition values reach the driver. Rows with NULL
-    created_at live in a partition of their own.
+    A table that does not exist yet is written whole (returns None).
+    Otherwise the comparison runs on per-partition digests (partial
+    aggregates), only the changed partition values reach the driver, and
+    ``new_state`` is read a second time for the write, so callers pass a
+    staged frame. Rows with NULL created_at live in a partition of their own.
     """
     from sluice.storage import path_exists
 
-    if path_exists(spark, path):
-        old = spark.read.schema(schemas.CURRENT_TXN).parquet(path)
-        changed = [r["created_at"] for r in changed_partitions(old, new_state).collect()]
-    else:
-        changed = [r["created_at"] for r in new_state.select("created_at").distinct().collect()]
+    if not path_exists(spark, path):
+        sinks.partition_overwrite(new_state, path, ["created_at"])
+        return None
+    old = spark.read.schema(schemas.CURRENT_TXN).parquet(path)
+    changed = [r["created_at"] for r in changed_partitions(old, new_state).collect()]
     if not changed:
         return []
     wanted = F.col("created_at").isin([d for d in changed if d is not None])
     if None in changed:
         wanted = wanted | F.col("created_at").isNull()
-    sinks.parquet_overwrite(new_state.where(wanted), stage)
-    sinks.partition_overwrite(spark.read.schema(schemas.CURRENT_TXN).parquet(stage), path, ["created_at"])
+    sinks.partition_overwrite(new_state.where(wanted), path, ["created_at"])
     log.info("rewrote %d created_at partitions", len(changed))
     return changed
 
@@ -139,11 +140,11 @@ def write_current(spark: SparkSession, new_state: DataFrame, path: str, stage: s
 def upsert_by_id_job(spark: SparkSession, raw: DataFrame, files: DataFrame, run_dir: str) -> str:
     """Build the current table from the raw lines, then apply the landed CSV batches."""
     path = f"{run_dir}/current"
-    write_current(spark, current_by_id(versions(raw, None)), path, f"{run_dir}/stage_base")
+    write_current(spark, current_by_id(versions(raw, None)), path)
     accepted = csv_scan_job(spark, files, run_dir)
     staged_new = f"{run_dir}/next_state"
     sinks.parquet_overwrite(current_by_id(versions(raw, accepted)), staged_new)
-    write_current(spark, spark.read.schema(schemas.CURRENT_TXN).parquet(staged_new), path, f"{run_dir}/stage_changes")
+    write_current(spark, spark.read.schema(schemas.CURRENT_TXN).parquet(staged_new), path)
     return path
 
 

@@ -39,10 +39,10 @@ def _write_pairs(pairs: DataFrame, pairs_path: str, batch: int) -> None:
     sinks.partition_overwrite(pairs.withColumn("batch", F.lit(batch).cast("bigint")), pairs_path, ["batch"])
 
 
-def bootstrap(spark: SparkSession, raw: DataFrame, table_path: str, pairs_path: str, stage_dir: str) -> None:
+def bootstrap(spark: SparkSession, raw: DataFrame, table_path: str, pairs_path: str) -> None:
     """The starting state: the current table and pair counts built from the raw lines alone."""
     _write_pairs(T_.name_company_pairs(raw), pairs_path, -1)
-    J.write_current(spark, J.current_by_id(J.versions(raw, None)), table_path, f"{stage_dir}/bootstrap")
+    J.write_current(spark, J.current_by_id(J.versions(raw, None)), table_path)
 
 
 def apply_files(spark: SparkSession, files: DataFrame, batch_id: int, table_path: str, pairs_path: str,

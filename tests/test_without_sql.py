@@ -208,3 +208,12 @@ def test_brand_day_anomalies_match_exact_medians(spark, sf):
         want |= {(name, d) for d, v in items if v > 5 * median}
     got = {(r.name, r.created_at) for r in J.brand_day_anomalies_table(spark, sf).collect()}
     assert got == want
+
+
+def test_reapplying_the_same_batches_changes_nothing(spark, sf):
+    from sluice.sources import schemas
+
+    folder = tempfile.mkdtemp(prefix="upsert-again-")
+    path = J.upsert_by_id_job(spark, tables.txn_raw(spark, sf), tables.txn_files(spark, sf), folder)
+    state = spark.read.schema(schemas.CURRENT_TXN).parquet(f"{folder}/next_state")
+    assert J.write_current(spark, state, path) == []
