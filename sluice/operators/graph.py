@@ -3,8 +3,9 @@
 Minimum-label propagation over DataFrames: every company id starts with
 itself as label, names with none; each round a node takes the smallest label
 among itself and its neighbours. Each round is a join and a partial
-aggregate, and the labels are checkpointed to the cluster's checkpoint
-directory so lineage stays one round deep. The number of rounds is the
+aggregate; the edge list is checkpointed once and the labels every round,
+to the cluster's checkpoint directory, so no round recomputes the input and
+lineage stays one round deep. The number of rounds is the
 graph's diameter; the driver only reads one changed-label count per round.
 """
 
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from sluice.workspace import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
+# A guard, not a cap: propagation needs as many rounds as the graph's
+# diameter, and running out of rounds raises instead of returning labels
+# that have not settled.
+MAX_ROUNDS = 1000
 
 
 def pair_components(pairs: DataFrame, min_freq: int = 5, a: str = "name", b: str = "company_id") -> DataFrame:
@@ -30,11 +34,11 @@ def pair_components(pairs: DataFrame, min_freq: int = 5, a: str = "name", b: str
         F.struct(F.lit(b).alias("t"), F.col(b).alias("v")).alias("c"),
     ).distinct()
     both = edges.select(F.col("n").alias("src"), F.col("c").alias("dst")).unionByName(
-        edges.select(F.col("c").alias("src"), F.col("n").alias("dst")))
+        edges.select(F.col("c").alias("src"), F.col("n").alias("dst"))).checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn(
         "label", F.when(F.col("node.t") == F.lit(b), F.col("node.v")))
     labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS + 1):
         offered = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label"))
         updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
@@ -43,6 +47,8 @@ def pair_components(pairs: DataFrame, min_freq: int = 5, a: str = "name", b: str
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"component labels still changing after {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return labels.join(sizes, "label").select(
         F.col("node.t").alias("node_type"), F.col("node.v").alias("node_value"),
