@@ -217,3 +217,19 @@ def test_reapplying_the_same_batches_changes_nothing(spark, sf):
     path = J.upsert_by_id_job(spark, tables.txn_raw(spark, sf), tables.txn_files(spark, sf), folder)
     state = spark.read.schema(schemas.CURRENT_TXN).parquet(f"{folder}/next_state")
     assert J.write_current(spark, state, path) == []
+
+
+def test_failed_quality_gate_keeps_the_previous_master(spark, small):
+    from sluice.operators import quality
+
+    folder = tempfile.mkdtemp(prefix="gate-")
+    raw = tables.txn_raw(spark, small)
+    first = T.run_master_job(spark, raw, folder, "gate_db.master")
+    before = sorted(tuple(r) for r in spark.table("gate_db.master").collect())
+    report = {r.check_name: r for r in quality.gated_master_run(
+        spark, raw, folder, "gate_db.master", limits={"dropped_share": -1.0}).collect()}
+    assert report["dropped_share"].passed is False
+    assert sorted(tuple(r) for r in spark.read.parquet(first.path).collect()) == before
+    assert spark.table("gate_db.master").count() == len(before)
+    passed = quality.gated_master_run(spark, raw, folder, "gate_db.master").collect()
+    assert all(r.passed for r in passed) and len(passed) == 5
