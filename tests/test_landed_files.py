@@ -75,3 +75,23 @@ def test_large_partitions_are_split_over_files(spark):
     assert spark.read.parquet(f"{folder}/t").count() == 200000
     sinks.partition_overwrite(rows, f"{folder}/u", ["dt"], files_per_partition=3)
     assert len([f for f in os.listdir(f"{folder}/u/dt=2024-01-01") if f.endswith(".parquet")]) <= 3
+
+
+def test_landed_text_files_stream(spark):
+    from sluice.streaming import sources
+
+    folder = tempfile.mkdtemp(prefix="landing-text-")
+    os.makedirs(os.path.join(folder, "in", "2024-01-01"))
+    for i, name in enumerate(["b.json", "a.json"]):
+        path = os.path.join(folder, "in", "2024-01-01", name)
+        with open(path, "w") as f:
+            f.write(json.dumps({"last_updated": 1704067200 + i}))
+        os.utime(path, (1704067200 + i, 1704067200 + i))
+    seen = []
+    stream = sources.landed_text_files(spark, os.path.join(folder, "in"))
+    q = (stream.writeStream.foreachBatch(lambda df, _: seen.extend(df.collect()))
+         .option("checkpointLocation", os.path.join(folder, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert [r.file_name for r in seen] == ["2024-01-01/b.json", "2024-01-01/a.json"]
+    assert str(seen[0].landed_at) == "2024-01-01 00:00:00"
+    assert json.loads(seen[1].body)["last_updated"] == 1704067201
