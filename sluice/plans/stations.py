@@ -3,7 +3,8 @@
 Per run:
 
 1. Every payload is parsed once and staged with its verdict and its decoded
-   station list, so rejects and readings come from one parse.
+   station list, so rejects and readings come from one parse; the typed
+   readings are staged too, as the merge and the audit both read them.
 2. The days the incoming readings touch are the only data collected to the
    driver; only those partitions of the table are read (partition pruning),
    merged and rewritten.
@@ -133,7 +134,10 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, table_path: str, t
     sinks.parquet_overwrite(staged.where(F.col("reason").isNotNull()).select(
         "object_key", "system_id", "received_at", "reason", "missing"), rejects_path)
 
-    incoming = station_feed.valid_readings(staged, keep=("object_key", "system_id", "received_at"))
+    incoming_path = f"{run_dir}/incoming"
+    sinks.parquet_overwrite(
+        station_feed.valid_readings(staged, keep=("object_key", "system_id", "received_at")), incoming_path)
+    incoming = spark.read.parquet(incoming_path)
     days = sorted(r["dt"] for r in incoming.select("dt").distinct().collect())
 
     sinks.publish_partitioned_table(spark, table, table_path, schemas.STATION_STATUS, ["dt"],
