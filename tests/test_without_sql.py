@@ -233,3 +233,14 @@ def test_failed_quality_gate_keeps_the_previous_master(spark, small):
     assert spark.table("gate_db.master").count() == len(before)
     passed = quality.gated_master_run(spark, raw, folder, "gate_db.master").collect()
     assert all(r.passed for r in passed) and len(passed) == 5
+
+
+def test_publishing_recreates_the_table_and_dropping_keeps_files(spark, small):
+    folder = tempfile.mkdtemp(prefix="publish-")
+    run = T.run_master_job(spark, tables.txn_raw(spark, small), folder, "publish_db.master")
+    assert run.published_rows == run.rows_out == spark.table("publish_db.master").count()
+    assert [f.name for f in spark.table("publish_db.master").schema.fields] == T.MASTER_COLUMNS
+    again = T.run_master_job(spark, tables.txn_raw(spark, small), folder, "publish_db.master")
+    assert again.published_rows == run.published_rows
+    spark.sql("DROP TABLE publish_db.master")
+    assert spark.read.parquet(run.path).count() == run.rows_out
