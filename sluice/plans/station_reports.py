@@ -251,34 +251,68 @@ def distinct_stations_approx(payloads: DataFrame, rsd: float = 0.005) -> DataFra
         F.approx_count_distinct("station_id", rsd).alias("approx_stations"))
 
 
-def late_payloads(payloads: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+HOUR, DAY = 3600, 86400
+
+
+def _window_cover(lo: Column, hi: Column) -> Column:
+    """Disjoint hour and day buckets that exactly cover the seconds (lo, hi].
+
+    Whole days inside the window are one day bucket each; the partial days
+    at both ends are covered hour by hour, and partial hours are covered by
+    their hour bucket (the exact bound is checked after the join). So a
+    window of n days costs at most n + 48 buckets.
+    """
+    first_h, last_h = F.floor((lo + 1) / HOUR), F.floor(hi / HOUR)
+    full_lo = F.ceil((lo + 1) / DAY)          # first whole day inside
+    full_hi = F.floor((hi + 1) / DAY) - 1     # last whole day inside
+    has_full = full_lo <= full_hi
+    day_keys = F.when(has_full, F.transform(F.sequence(full_lo, full_hi), lambda d: F.struct(F.lit("d").alias("res"), d.alias("b"))))
+    all_hours = F.transform(F.sequence(first_h, last_h), lambda h: F.struct(F.lit("h").alias("res"), h.alias("b")))
+    edge_hours = F.filter(all_hours, lambda k: ~has_full | (k["b"] < full_lo * 24) | (k["b"] >= (full_hi + 1) * 24))
+    return F.when(hi > lo, F.concat(F.coalesce(day_keys, F.array()), edge_hours)).otherwise(F.array())
+
+
+def late_payloads(payloads: DataFrame) -> DataFrame:
     """Documents that landed after a newer snapshot of the same system.
 
-    For a document d, every newer snapshot that landed before it has
-    last_updated in (d.last_updated, d.received_at + skew], where skew is the
-    largest amount by which any snapshot time runs ahead of its landing time
-    (zero on a sane feed). So d is range-joined, on (system, hour bucket),
-    to the documents whose snapshot time falls in that window: the work
-    grows with each document's own delay, not with the square of a system's
-    documents.
+    For a document d (snapshot u, landing r) the newer snapshots e landed
+    before it (e.u > d.u and e.r < d.r) are of two kinds:
+
+    * e.u <= d.r: e's snapshot time lies in d's own delay window (d.u, d.r];
+      d is joined on (system, bucket) to the documents whose snapshot time
+      falls in a disjoint hour/day cover of that window, so the work grows
+      with d's delay;
+    * e.u > d.r: e's snapshot time runs ahead of its own landing; only such
+      documents are bucketed, by day over their lead (e.r, e.u), and joined
+      on d's landing day.
+
+    Neither side ever pairs all documents of a system.
     """
     docs = station_feed.decode_documents(payloads).where(
         ~F.coalesce(F.col("reason").isin("invalid_json", "no_last_updated"), F.lit(False))
     ).select("object_key", "system_id", "received_at", "last_updated", "snapshot_ts")
     recv = F.timestamp_diff("SECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), F.col("received_at"))
-    docs = docs.withColumn("_recv", recv)
-    # One number: how far any snapshot time runs ahead of its landing time.
-    skew = docs.agg(F.max(F.col("last_updated") - F.col("_recv"))).first()[0]
-    skew = max(int(skew or 0), 0)
-    left = docs.withColumn(
-        "_bucket", F.explode(F.sequence(
-            F.floor(F.col("last_updated") / bucket_seconds),
-            F.floor((F.col("_recv") + F.lit(skew)) / bucket_seconds))))
-    right = docs.select(
-        F.col("system_id").alias("_sys"), F.col("last_updated").alias("_u2"), F.col("_recv").alias("_r2"),
-        F.floor(F.col("last_updated") / bucket_seconds).alias("_bucket"))
-    pairs = left.join(right, (left["system_id"] == right["_sys"]) & (left["_bucket"] == right["_bucket"])).where(
-        (F.col("_u2") > F.col("last_updated")) & (F.col("_r2") < F.col("_recv")))
+    docs = docs.withColumn("_r", recv).withColumnRenamed("last_updated", "_u")
+
+    # Kind one: snapshot inside the document's delay window.
+    left = docs.select("object_key", "system_id", "_u", "_r",
+                       F.explode(_window_cover(F.col("_u"), F.col("_r"))).alias("_k"))
+    index = docs.select(
+        F.col("system_id").alias("_s2"), F.col("_u").alias("_u2"), F.col("_r").alias("_r2"),
+        F.explode(F.array(F.struct(F.lit("h").alias("res"), F.floor(F.col("_u") / HOUR).alias("b")),
+                          F.struct(F.lit("d").alias("res"), F.floor(F.col("_u") / DAY).alias("b")))).alias("_k2"))
+    inside = left.join(index, (F.col("system_id") == F.col("_s2")) & (F.col("_k") == F.col("_k2"))).where(
+        (F.col("_u2") > F.col("_u")) & (F.col("_u2") <= F.col("_r")) & (F.col("_r2") < F.col("_r")))
+
+    # Kind two: snapshot clock ahead of its landing, beyond the document's landing.
+    ahead = docs.where(F.col("_u") > F.col("_r")).select(
+        F.col("system_id").alias("_s2"), F.col("_u").alias("_u2"), F.col("_r").alias("_r2"),
+        F.explode(F.sequence(F.floor(F.col("_r") / DAY), F.floor(F.col("_u") / DAY))).alias("_day"))
+    probe = docs.select("object_key", "system_id", "_u", "_r", F.floor(F.col("_r") / DAY).alias("_day"))
+    beyond = probe.join(ahead, (F.col("system_id") == F.col("_s2")) & (probe["_day"] == ahead["_day"])).where(
+        (F.col("_u2") > F.col("_r")) & (F.col("_u2") > F.col("_u")) & (F.col("_r2") < F.col("_r")))
+
+    pairs = inside.select("object_key").unionByName(beyond.select("object_key"))
     counts = pairs.groupBy("object_key").agg(F.count(F.lit(1)).alias("newer_before"))
     return docs.join(counts, "object_key").select(
         "object_key", "system_id", "snapshot_ts", "received_at",

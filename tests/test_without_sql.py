@@ -244,3 +244,39 @@ def test_publishing_recreates_the_table_and_dropping_keeps_files(spark, small):
     assert again.published_rows == run.published_rows
     spark.sql("DROP TABLE publish_db.master")
     assert spark.read.parquet(run.path).count() == run.rows_out
+
+
+def test_late_documents_match_brute_force_with_long_delays_and_clocks_ahead(spark):
+    import json
+    import random
+    from datetime import datetime, timedelta
+
+    from sluice.sources import schemas
+
+    # Made-up feed: snapshots every 10 minutes for three systems, some landing
+    # days late, some with a snapshot clock running hours or days ahead.
+    rng = random.Random(7)
+    base = datetime(2024, 3, 1)
+    rows = []
+    for system in ("s1", "s2", "s3"):
+        for i in range(400):
+            u = base + timedelta(minutes=10 * i)
+            r = u + timedelta(seconds=rng.randint(1, 90))
+            roll = rng.random()
+            if roll < 0.05:
+                r = u + timedelta(hours=rng.randint(1, 80), seconds=rng.randint(0, 3599))
+            elif roll < 0.08:
+                r = u - timedelta(hours=rng.randint(1, 60))
+            body = json.dumps({"last_updated": int((u - datetime(1970, 1, 1)).total_seconds()),
+                               "data": {"stations": [{"station_id": "1"}]}})
+            rows.append((f"{system}/{i}.json", system, r, body))
+    payloads = spark.createDataFrame(rows, schemas.STATION_PAYLOADS)
+    got = {r.object_key: (r.newer_before, r.delay_seconds) for r in R.late_payloads(payloads).collect()}
+
+    docs = [(k, s, r, json.loads(b)["last_updated"]) for k, s, r, b in rows]
+    want = {}
+    for k, s, r, u in docs:
+        n = sum(1 for k2, s2, r2, u2 in docs if s2 == s and u2 > u and r2 < r)
+        if n:
+            want[k] = (n, int((r - datetime(1970, 1, 1)).total_seconds()) - u)
+    assert got == want and len(want) > 50
