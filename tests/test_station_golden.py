@@ -12,7 +12,6 @@ import tempfile
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.plans import stations
 from sluice.sources import schemas
