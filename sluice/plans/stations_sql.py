@@ -239,3 +239,32 @@ FROM ok a JOIN ok b ON a.system_id = b.system_id AND b.lu > a.lu AND b.received_
 GROUP BY ALL"""
 
 PARTITION_ROWS = _BASE + "SELECT dt, count(*) AS rows FROM merged GROUP BY dt"
+
+CAPACITY_CHANGES = _BASE.rstrip() + "," + _LATEST + """
+, c AS (
+  SELECT station_id, CAST(last_reported AS DATE) AS day, last_reported,
+         greatest(coalesce(num_bikes_available, 0), 0) + greatest(coalesce(num_bikes_disabled, 0), 0)
+         + greatest(coalesce(num_docks_available, 0), 0) + greatest(coalesce(num_docks_disabled, 0), 0) AS capacity
+  FROM latest
+),
+d AS (SELECT *, lag(capacity) OVER (PARTITION BY station_id ORDER BY last_reported) AS prev FROM c)
+SELECT station_id, day, count(*) AS readings, count(*) FILTER (WHERE capacity <> prev) AS capacity_changes,
+       min(capacity) AS min_capacity, max(capacity) AS max_capacity
+FROM d GROUP BY station_id, day"""
+
+# The streaming job's final result, stated over the whole table: the first
+# received copy of each body, its valid readings, hourly windows per system.
+HOURLY_BIKES = """
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY body ORDER BY received_at, object_key) AS rn
+                 FROM station_payloads) WHERE rn = 1
+),
+""" + _DOCS.replace("FROM station_payloads", "FROM firsts") + """
+, per_snapshot AS (
+  SELECT system_id, time_bucket(INTERVAL 1 HOUR, snapshot_ts) AS window_start, snapshot_ts,
+         count(*) AS readings, sum(num_bikes_available) AS bikes
+  FROM readings GROUP BY ALL
+)
+SELECT system_id, window_start, count(*) AS snapshots, sum(readings)::BIGINT AS readings,
+       sum(bikes) / sum(readings) AS avg_bikes
+FROM per_snapshot GROUP BY system_id, window_start"""
