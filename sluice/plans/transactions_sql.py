@@ -270,3 +270,12 @@ QUARANTINE = _PROFILE + """
 SELECT src_file, src_line, reasons, dropped FROM r WHERE len(reasons) > 0"""
 
 MASTER_ROW_COUNT = _BASE + "SELECT count(*) AS table_rows FROM master"
+
+BRAND_DAY_ANOMALIES = _BASE + """
+, named AS (SELECT * FROM stats WHERE name IS NOT NULL AND created_at IS NOT NULL),
+med AS (SELECT name, count(*) AS days, quantile_disc(amount_sum_by_name_day, 0.5) AS median_day_sum
+        FROM named GROUP BY name HAVING count(*) >= 7)
+SELECT n.name, n.created_at, n.amount_sum_by_name_day, m.median_day_sum,
+       n.amount_sum_by_name_day / m.median_day_sum AS ratio, m.days
+FROM named n JOIN med m ON n.name = m.name
+WHERE n.amount_sum_by_name_day > 5 * m.median_day_sum"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -71,25 +70,39 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _key(row):
+    """Sort key: exact values, with floats rounded coarsely so near-equal rows line up."""
+    return tuple((1, float(f"{x:.6g}")) if isinstance(x, float) else (0, repr(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
 def assert_same_rows(df, sql: str, folder: str):
-    """Order-insensitive comparison of a Spark result with reference SQL."""
+    """Order-insensitive comparison of a Spark result with reference SQL.
+
+    Floating-point values compare with a relative tolerance of 1e-9, since
+    sums and means may differ in their last bits between engines.
+    """
     cols, expected = duck(sql, folder)
     assert df.columns == cols, (df.columns, cols)
-    got = Counter(rows_of(df))
-    want = Counter(tuple(_norm(x) for x in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
-    )
+    got = sorted(rows_of(df), key=_key)
+    want = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

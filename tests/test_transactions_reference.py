@@ -54,3 +54,7 @@ def test_odd_tables_match_reference_sql(spark, name, job, sql):
 
     odd = data_dir("odd")
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_brand_day_anomalies_match_reference_sql(spark, sf):
+    assert_same_rows(J.brand_day_anomalies_table(spark, sf), Q.BRAND_DAY_ANOMALIES, sf)
