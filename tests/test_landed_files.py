@@ -95,3 +95,14 @@ def test_landed_text_files_stream(spark):
     assert [r.file_name for r in seen] == ["2024-01-01/b.json", "2024-01-01/a.json"]
     assert str(seen[0].landed_at) == "2024-01-01 00:00:00"
     assert json.loads(seen[1].body)["last_updated"] == 1704067201
+
+
+def test_union_keeps_shared_columns_in_new_order(spark):
+    from sluice.operators.dedup import union_common_columns
+
+    old = spark.createDataFrame([("1", 5, "x")], "station_id string, bikes int, extra string")
+    new = spark.createDataFrame([(7, "2")], "bikes int, station_id string")
+    out = union_common_columns(old, new)
+    assert out.columns == ["bikes", "station_id"]
+    assert sorted(tuple(r) for r in out.collect()) == [(5, "1"), (7, "2")]
+    assert union_common_columns(None, new).columns == new.columns
