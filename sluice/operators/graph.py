@@ -1,25 +1,11 @@
-"""Connected components of the brand-name / company-id co-occurrence graph.
-
-Minimum-label propagation over DataFrames: every company id starts with
-itself as label, names with none; each round a node takes the smallest label
-among itself and its neighbours. Each round is a join and a partial
-aggregate; the edge list is checkpointed once and the labels every round,
-to the cluster's checkpoint directory, so no round recomputes the input and
-lineage stays one round deep. The number of rounds is the
-graph's diameter; the driver only reads one changed-label count per round.
-"""
+"""Merchant entities: components of the brand-name / company-id co-occurrence graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.workspace import ensure_checkpoint_dir
-
-# A guard, not a cap: propagation needs as many rounds as the graph's
-# diameter, and running out of rounds raises instead of returning labels
-# that have not settled.
-MAX_ROUNDS = 1000
+from sluice.operators.components import connected_components
 
 
 def pair_components(pairs: DataFrame, min_freq: int = 5, a: str = "name", b: str = "company_id") -> DataFrame:
@@ -28,28 +14,12 @@ def pair_components(pairs: DataFrame, min_freq: int = 5, a: str = "name", b: str
     Columns: node_type, node_value, entity_id (the smallest company id of the
     component, code-point order) and entity_size (nodes in the component).
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
+    # Nodes of kind ``b`` sort first, so the smallest node of a component is one of them.
     edges = pairs.where(F.col("freq") >= F.lit(min_freq)).select(
-        F.struct(F.lit(a).alias("t"), F.col(a).alias("v")).alias("n"),
-        F.struct(F.lit(b).alias("t"), F.col(b).alias("v")).alias("c"),
-    ).distinct()
-    both = edges.select(F.col("n").alias("src"), F.col("c").alias("dst")).unionByName(
-        edges.select(F.col("c").alias("src"), F.col("n").alias("dst"))).checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn(
-        "label", F.when(F.col("node.t") == F.lit(b), F.col("node.v")))
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS + 1):
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label"))
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.alias("u").join(labels.alias("l"), "node").where(
-            ~F.col("u.label").eqNullSafe(F.col("l.label"))).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"component labels still changing after {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node.t").alias("node_type"), F.col("node.v").alias("node_value"),
-        F.col("label").alias("entity_id"), "entity_size")
+        F.struct(F.lit(1).alias("kind"), F.col(a).alias("v")).alias("n"),
+        F.struct(F.lit(0).alias("kind"), F.col(b).alias("v")).alias("c"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("entity_size"))
+    return labels.join(sizes, "component").select(
+        F.when(F.col("node.kind") == 0, F.lit(b)).otherwise(F.lit(a)).alias("node_type"),
+        F.col("node.v").alias("node_value"), F.col("component.v").alias("entity_id"), "entity_size")
