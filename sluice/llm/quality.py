@@ -222,3 +222,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     return judged(docs, labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents that the rules reject."""
+    rejected = judged(docs, labels).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")

@@ -196,6 +196,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return found.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with only the document of the smallest doc_id from each group of near duplicates."""
+    others = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
+    return docs.join(others.distinct(), F.col("doc_id") == F.col("_other"), "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: doc_id, fingerprint (16 hex digits), component_id."""
     groups = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
