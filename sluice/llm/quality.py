@@ -162,7 +162,11 @@ class Forest:
 
 def fit_forest(stats: DataFrame, trees: int = TREES, rows: int = TREE_ROWS) -> Forest | None:
     """Fit on at most ``trees * rows`` documents, spread over the table by a hash of their id."""
-    sample = stats.orderBy(F.xxhash64("doc_id", F.lit(5)), *COUNTS).select(*COUNTS).limit(trees * rows).toPandas()
+    order = F.xxhash64("doc_id", F.lit(5))
+    # Each task offers its share of the sample and some more, not a whole sample.
+    share = min(1.0, 1.5 * trees * rows / max(stats.count(), 1))
+    offered = stats.where(order <= F.lit(int((2 * share - 1) * (2 ** 63 - 1)))) if share < 1 else stats
+    sample = offered.orderBy(order, *COUNTS).select(*COUNTS).limit(trees * rows).toPandas()
     return Forest.fit(features({c: sample[c].to_numpy() for c in COUNTS}), trees, rows) if len(sample) else None
 
 
