@@ -20,7 +20,11 @@ STALE_AFTER_SECONDS = 3600
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
-    return F.timestamp_diff("SECOND", earlier, later)
+    """Whole seconds between two zoneless times, whatever the session's time zone."""
+    gap = later - earlier
+    parts = [F.extract(F.lit(part), gap).cast("bigint") * seconds for part, seconds in (
+        ("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))]
+    return parts[0] + parts[1] + parts[2] + parts[3]
 
 
 def daily_summary(status: DataFrame) -> DataFrame:
@@ -149,9 +153,11 @@ def stockout_episodes(status: DataFrame) -> DataFrame:
     r = r.select("station_id", "last_reported", "day", "k.kind", "k.in_state")
     out_ts = F.when(~F.col("in_state"), F.col("last_reported"))
     day_w = Window.partitionBy("station_id", "kind", "day").orderBy("last_reported")
+    # Running minimum from the day's end: a frame that is open to the end would be read anew for every row.
+    back_w = Window.partitionBy("station_id", "kind", "day").orderBy(F.desc("last_reported"))
     r = (
         r.withColumn("_prev_out", F.max(out_ts).over(day_w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_next_out", F.min(out_ts).over(day_w.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("_next_out", F.min(out_ts).over(back_w.rowsBetween(Window.unboundedPreceding, -1)))
     )
     per_day = r.groupBy("station_id", "kind", "day").agg(
         F.max(out_ts).alias("_day_max_out"), F.min(out_ts).alias("_day_min_out"))
@@ -159,7 +165,8 @@ def stockout_episodes(status: DataFrame) -> DataFrame:
     carry = per_day.select(
         "station_id", "kind", "day",
         F.max("_day_max_out").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_prev"),
-        F.min("_day_min_out").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+        F.min("_day_min_out").over(Window.partitionBy("station_id", "kind").orderBy(F.desc("day")).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_carry_next"),
     )
     runs = (
         r.where(F.col("in_state"))
@@ -291,7 +298,7 @@ def late_payloads(payloads: DataFrame) -> DataFrame:
     docs = station_feed.decode_documents(payloads).where(
         ~F.coalesce(F.col("reason").isin("invalid_json", "no_last_updated"), F.lit(False))
     ).select("object_key", "system_id", "received_at", "last_updated", "snapshot_ts")
-    recv = F.timestamp_diff("SECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), F.col("received_at"))
+    recv = _seconds_between(F.col("received_at"), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
     docs = docs.withColumn("_r", recv).withColumnRenamed("last_updated", "_u")
 
     # Kind one: snapshot inside the document's delay window.

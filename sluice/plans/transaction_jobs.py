@@ -111,6 +111,13 @@ def changed_partitions(old: DataFrame, new: DataFrame) -> DataFrame:
     return joined.where(differs).select(F.coalesce("n.created_at", "o.created_at").alias("created_at"))
 
 
+def replace_days(rows: DataFrame, path: str, days: list) -> None:
+    """Make ``rows`` the whole content of the created_at partitions ``days``, also of those left without rows."""
+    there = {r["created_at"] for r in rows.select("created_at").distinct().collect()}
+    sinks.partition_overwrite(rows, path, ["created_at"])
+    sinks.empty_partitions(rows, path, "created_at", [d for d in days if d not in there])
+
+
 def write_current(spark: SparkSession, new_state: DataFrame, path: str) -> list | None:
     """Rewrite only the created_at partitions whose rows changed.
 
@@ -132,7 +139,7 @@ def write_current(spark: SparkSession, new_state: DataFrame, path: str) -> list
     wanted = F.col("created_at").isin([d for d in changed if d is not None])
     if None in changed:
         wanted = wanted | F.col("created_at").isNull()
-    sinks.partition_overwrite(new_state.where(wanted), path, ["created_at"])
+    replace_days(new_state.where(wanted), path, changed)
     log.info("rewrote %d created_at partitions", len(changed))
     return changed
 
@@ -240,24 +247,14 @@ def amount_quantiles_approx(clean: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0
         F.element_at(F.array(*[F.lit(float(x)) for x in qs]), F.col("_i") + 1).alias("q"), "amount")
 
 
-def distinct_ids_approx(clean: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct ids per (name, created_at): a HyperLogLog estimate for large
-    groups, made exact for groups whose estimate is small.
+def distinct_ids_approx(clean: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct ids per (name, created_at) from one mergeable sketch per group.
 
-    Only the ids of small groups are shuffled for the exact count, so the
-    exact part is bounded by ``exact_below`` ids per group.
+    The sketch is exact up to ``2 ** log_entries`` ids; beyond, its relative
+    standard error is about ``2 ** (-log_entries / 2)``.
     """
-    keys = ["name", "created_at"]
-    est = clean.groupBy(*keys).agg(F.approx_count_distinct("id", rsd).alias("approx_ids"))
-    small = est.where(F.col("approx_ids") <= exact_below).select(*keys)
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & clean[k].eqNullSafe(small[k])
-    in_small = clean.join(small, cond, "left_semi")
-    exact = in_small.groupBy(*keys).agg(F.count_distinct("id").alias("_exact"))
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[est[k] for k in keys], F.coalesce(exact["_exact"], est["approx_ids"]).alias("approx_ids"))
-    return joined
+    sketch = F.theta_sketch_agg("id", log_entries)
+    return clean.groupBy("name", "created_at").agg(F.theta_sketch_estimate(sketch).alias("approx_ids"))
 
 
 def brand_day_anomalies(daily: DataFrame, factor: float = 5.0, min_days: int = 7,

@@ -18,9 +18,9 @@ from sluice.functions import text
 from sluice.operators.projection import evaluate_once
 from sluice.sources import schemas
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field behind its comma: enclosed in quotes up to the next comma or the
+# end, or else anything without a comma, stray quotes included.
+FIELD = ',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 LINE_BREAK = "\r?\n"
 # White space characters as a regular-expression class body.
 _CLASS = "".join(f"\\x{{{ord(c):04X}}}" for c in text.WHITESPACE_CHARS)
@@ -63,7 +63,7 @@ def scan_bodies(files: DataFrame, columns: Sequence[str] = schemas.TXN_COLUMNS,
     lines = split_lines(files, keep)
     blank = F.btrim(F.col("line"), F.lit(text.WHITESPACE_CHARS)) == F.lit("")
     data = lines.where((F.col("line_no") > 1) & ~blank)
-    fields = F.split(F.col("line"), FIELD_SEPARATOR)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), F.lit(1))
     # Split each line once; the seven columns then read the parts.
     data = evaluate_once(data.withColumn("_parts", fields))
     cols = {}

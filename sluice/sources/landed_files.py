@@ -24,20 +24,25 @@ def read_csv_text(spark: SparkSession, path: str, corrupt_column: str | None = N
     """Headed CSV files with every column as text; CRLF and LF both accepted.
 
     Doubled quotes inside quoted fields read as one quote. Header names lose
-    surrounding white space. Short lines are padded with NULLs; with
+    surrounding white space and name the columns, in any order; a column that
+    they lack is NULL. All files must have the same header: one that differs
+    fails the read instead of swapping values. Short lines are padded with NULLs; with
     ``corrupt_column`` set, lines with too few or too many fields keep their
     raw text in that column. Files are split across tasks (no multiLine).
     Adds ``src_file``, the path of the file each line came from.
     """
-    fields = [T.StructField(c, T.StringType()) for c in schemas.TXN_COLUMNS]
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    fields = [T.StructField(c, T.StringType()) for c in header]
     if corrupt_column:
         fields.append(T.StructField(corrupt_column, T.StringType()))
     reader = spark.read.schema(T.StructType(fields)).option("header", True).option("escape", '"')
-    reader = reader.option("enforceSchema", True).option("mode", "PERMISSIVE")
+    reader = reader.option("enforceSchema", False).option("mode", "PERMISSIVE")
     if corrupt_column:
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     df = reader.csv(path)
-    return normalize_headers(df).withColumn("src_file", F.col("_metadata.file_path"))
+    named = normalize_headers(df.withColumn("src_file", F.col("_metadata.file_path")))
+    kept = [*schemas.TXN_COLUMNS, *[corrupt_column] * bool(corrupt_column), "src_file"]
+    return named.select(*(F.col(c) if c in named.columns else F.lit(None).cast("string").alias(c) for c in kept))
 
 
 def read_landed_documents(spark: SparkSession, path: str, system_from_path: str = "gbfs/([^/]+)/") -> DataFrame:

@@ -41,6 +41,17 @@ def partition_overwrite(df: DataFrame, path: str, by: Sequence[str], files_per_p
        .option("compression", "snappy").partitionBy(*by).parquet(path))
 
 
+def empty_partitions(df: DataFrame, path: str, by: str, values: Sequence) -> None:
+    """Leave the partitions ``values`` of a table partitioned by ``by`` without rows.
+
+    Overwriting by partition only reaches partitions that have new rows, so
+    each emptied one is overwritten with a file of no rows.
+    """
+    for value in values:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df.drop(by).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{by}={folder}")
+
+
 def _ddl(schema: T.StructType, exclude: Sequence[str] = ()) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in exclude)
 

@@ -18,10 +18,39 @@ from sluice.sources import schemas
 REJECT_REASONS = ("invalid_json", "no_last_updated", "no_stations", "empty_stations", "missing_field")
 
 
-def _field(m: Column, name: str) -> Column:
+# JSON strings among the values carry this mark until they are typed, so that
+# "77" and 77, or "true" and true, stay apart in the maps of text.
+TEXT_MARK = "\x01"
+_STRING = r'((?:[^"\\]++|\\.)*+)"'
+
+
+def _with_marked_texts(body: Column) -> Column:
+    every = F.regexp_replace(body, f'"{_STRING}', r'"\\u0001$1"')
+    return F.regexp_replace(every, rf'"\\u0001{_STRING}(\s*):', '"$1"$2:')
+
+
+def _is_one_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(alone & body.rlike(r"^\s*\{"), F.lit(False))
+
+
+def _raw(m: Column, name: str) -> Column:
     return F.try_element_at(m, F.lit(name))
 
 
+def _field(m: Column, name: str) -> Column:
+    """The value as text, whether it was a JSON string or not."""
+    return F.ltrim(_raw(m, name), F.lit(TEXT_MARK))
+
+
+def _station_id(m: Column) -> Column:
+    """Text as given; a number as its integer text."""
+    raw = _raw(m, "station_id")
+    is_fraction = ~raw.startswith(TEXT_MARK) & numbers.is_plain_number(raw) & ~raw.rlike(numbers.INTEGER_PATTERN)
+    return F.when(is_fraction, raw.try_cast("decimal(38,9)").cast("decimal(29,0)").cast("string")).otherwise(_field(m, "station_id"))
+
+
 def _has_key(m: Column, name: str) -> Column:
     return F.coalesce(F.map_contains_key(m, F.lit(name)), F.lit(False))
 
@@ -37,20 +66,23 @@ def decode_documents(payloads: DataFrame) -> DataFrame:
     (NULL when the document is accepted) and ``missing``.
     """
     doc = F.from_json(
-        F.col("body"), schemas.FEED_DOCUMENT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+        _with_marked_texts(F.col("body")), schemas.FEED_DOCUMENT,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
     )
     # The parse is the output of a (one-element) generator, so the optimizer
     # cannot inline it into every filter and column derived from it: each
     # body is parsed exactly once.
     parsed = payloads.select("*", F.explode(F.array(doc)).alias("_doc"))
     stations = F.col("_doc.data.stations")
+    # A time outside years 1 to 9999, such as milliseconds, is none that a day can be told from.
     last_updated = numbers.integer_bigint(F.col("_doc.last_updated"))
+    last_updated = F.when(feed.epoch_to_timestamp(last_updated).isNotNull(), last_updated)
     # Required fields absent from every element, in sorted order.
     absent = F.array_compact(F.array(*[
         F.when(~field_present(stations, f), F.lit(f)) for f in sorted(schemas.REQUIRED_STATION_FIELDS)
     ]))
-    invalid = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
+    unread = F.col("_doc.last_updated").isNull() & F.col("_doc.data").isNull() & F.col("_doc._corrupt_record").isNotNull()
+    invalid = F.col("_doc").isNull() | unread | ~_is_one_object(F.col("body"))
     reason = (
         F.when(invalid, F.lit("invalid_json"))
         .when(last_updated.isNull(), F.lit("no_last_updated"))
@@ -84,7 +116,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 def typed_reading_columns(m: Column) -> list[Column]:
     """The station fields of one element (a text map) as typed columns."""
     return [
-        _field(m, "station_id").alias("station_id"),
+        _station_id(m).alias("station_id"),
         numbers.truncated_int32(_field(m, "num_bikes_available")).alias("num_bikes_available"),
         numbers.truncated_int32(_field(m, "num_bikes_disabled")).alias("num_bikes_disabled"),
         numbers.truncated_int32(_field(m, "num_docks_available")).alias("num_docks_available"),
@@ -92,8 +124,8 @@ def typed_reading_columns(m: Column) -> list[Column]:
         feed.int_or_bool_flag(_field(m, "is_installed")).alias("is_installed"),
         feed.int_or_bool_flag(_field(m, "is_renting")).alias("is_renting"),
         feed.int_or_bool_flag(_field(m, "is_returning")).alias("is_returning"),
-        feed.strict_bool(_field(m, "is_charging")).alias("is_charging"),
-        feed.strict_bool(_field(m, "eightd_has_available_keys")).alias("eightd_has_available_keys"),
+        feed.strict_bool(_raw(m, "is_charging")).alias("is_charging"),
+        feed.strict_bool(_raw(m, "eightd_has_available_keys")).alias("eightd_has_available_keys"),
         feed.epoch_text_to_timestamp(_field(m, "last_reported")).alias("last_reported"),
     ]
 

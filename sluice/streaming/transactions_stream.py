@@ -75,10 +75,9 @@ def apply_files(spark: SparkSession, files: DataFrame, batch_id: int, table_path
         kept = current.where(wanted).join(incoming.select("id"), "id", "left_anti")
         merged = kept.select(*J.CURRENT).unionByName(incoming.select(*J.CURRENT))
     else:
-        merged = incoming
+        merged, days = incoming, []
     sinks.parquet_overwrite(merged, f"{run}/merged")
-    sinks.partition_overwrite(spark.read.schema(schemas.CURRENT_TXN).parquet(f"{run}/merged"), table_path,
-                              ["created_at"])
+    J.replace_days(spark.read.schema(schemas.CURRENT_TXN).parquet(f"{run}/merged"), table_path, days)
 
 
 def start_transactions_stream(files: DataFrame, table_path: str, pairs_path: str, checkpoint_dir: str,

@@ -1,28 +1,14 @@
-"""Shared fixtures: one local Spark session and the landed test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and the landed test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("txn_raw", "txn_files", "station_payloads", "station_status_stored")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
+from reference import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -52,57 +38,3 @@ def sf():
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.001")
-
-
-def duck(sql: str, folder: str):
-    """Run reference SQL in DuckDB with the landed tables as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    """Sort key: exact values, with floats rounded coarsely so near-equal rows line up."""
-    return tuple((1, float(f"{x:.6g}")) if isinstance(x, float) else (0, repr(x)) for x in row)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def rows_of(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same_rows(df, sql: str, folder: str):
-    """Order-insensitive comparison of a Spark result with reference SQL.
-
-    Floating-point values compare with a relative tolerance of 1e-9, since
-    sums and means may differ in their last bits between engines.
-    """
-    cols, expected = duck(sql, folder)
-    assert df.columns == cols, (df.columns, cols)
-    got = sorted(rows_of(df), key=_key)
-    want = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
-    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

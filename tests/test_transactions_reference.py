@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from reference import assert_same_rows
 from sluice.plans import transactions as T
 from sluice.plans import transactions_sql as Q
 
@@ -50,7 +50,7 @@ def test_reports_match_reference_sql(spark, sf, name, job, sql):
 
 @pytest.mark.parametrize("name,job,sql", CASES[:2] + MORE[-4:], ids=[c[0] for c in CASES[:2] + MORE[-4:]])
 def test_odd_tables_match_reference_sql(spark, name, job, sql):
-    from conftest import data_dir
+    from reference import data_dir
 
     odd = data_dir("odd")
     assert_same_rows(job(spark, odd), sql, odd)

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from reference import data_dir
 from sluice.operators import forecast
 from sluice.plans import station_reports as R
 from sluice.plans import stations as S
