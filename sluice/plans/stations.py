@@ -33,6 +33,8 @@ STATUS_COLUMNS = list(schemas.STATION_COLUMNS)
 KEY = ["dt", "station_id", "last_reported"]
 ARRIVAL = ["_src", "received_at", "object_key", "position"]
 ORDER_IN_FILE = ["last_reported", "station_id"]
+#: What a station reports about itself, without its key and the snapshot it came with.
+REPORTED = STATUS_COLUMNS[STATUS_COLUMNS.index("num_bikes_available"):STATUS_COLUMNS.index("last_reported")]
 DEFAULT_STATUS_TABLE = "bronze.station_status"
 
 
@@ -172,7 +174,8 @@ def rebuild_days(spark: SparkSession, payloads: DataFrame, table_path: str, tabl
 
     The chosen days are recomputed as an upsert into an empty table and
     replace only their own partitions; other days are neither read nor
-    changed. ``days=None`` rebuilds every day found in the documents.
+    changed. A chosen day for which the documents hold no valid reading is
+    left without rows. ``days=None`` rebuilds every day found in the documents.
     """
     incoming = readings_with_arrival(payloads)
     if days is not None:
@@ -182,12 +185,36 @@ def rebuild_days(spark: SparkSession, payloads: DataFrame, table_path: str, tabl
     rebuilt = spark.read.schema(schemas.STATION_STATUS).parquet(rebuilt_path)
     sinks.publish_partitioned_table(spark, table, table_path, schemas.STATION_STATUS, ["dt"],
                                     f"{run_dir}/schema")
+    found = sorted(r["dt"] for r in rebuilt.select("dt").distinct().collect())
     sinks.partition_overwrite(rebuilt, table_path, ["dt"], files_per_day, ORDER_IN_FILE)
+    vacated = [d for d in days or [] if d not in found and path_exists(spark, f"{table_path}/dt={d}")]
+    sinks.empty_partitions(rebuilt, table_path, "dt", vacated)
     sinks.partition_sync(spark, table)
-    found = sorted(r["dt"] for r in rebuilt.select("dt").distinct().collect())
     return IngestRun(table, table_path, found)
 
 
+def reading_revisions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Readings whose versions, stored or landed, contradict each other.
+
+    The upsert keeps the last version and overwrites the others silently; this
+    names the columns in which they differ, a NULL being a value of its own.
+    One aggregate that combines before the shuffle, so a reading that was sent
+    very often costs one row per task.
+    """
+    versions = dedup.union_common_columns(None if stored is None else _tag_stored(stored), _tag_incoming(incoming))
+    names = sorted(REPORTED)
+    arrival = F.struct(*ARRIVAL)
+    found = versions.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        *[((F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1)).alias(f"_{c}") for c in names],
+        F.min_by("num_bikes_available", arrival).alias("first_bikes"),
+        F.max_by("num_bikes_available", arrival).alias("last_bikes"),
+    )
+    changed = F.concat_ws(",", *[F.when(F.col(f"_{c}"), F.lit(c)) for c in names])
+    return found.withColumn("changed", changed).where(F.col("changed") != "").select(
+        *KEY, "versions", "changed", "first_bikes", "last_bikes")
+
+
 def partition_rows(spark: SparkSession, table: str) -> DataFrame:
     """Rows per partition visible through the published table."""
     return spark.table(table).groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
@@ -215,6 +242,11 @@ def merge_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_audit(stored, incoming, merged_status(stored, incoming))
 
 
+def reading_revisions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reading_revisions(tables.station_status_stored(spark, data_dir),
+                             readings_with_arrival(tables.station_payloads(spark, data_dir)))
+
+
 def day_rebuild_table(spark: SparkSession, data_dir: str, days: list[str] | None = None) -> DataFrame:
     """Rebuild every day of the documents into a fresh table and return those rows."""
     from sluice import workspace

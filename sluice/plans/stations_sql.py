@@ -140,6 +140,30 @@ SELECT {_STATUS_COLS} FROM (
                                ORDER BY received_at DESC, object_key DESC, position DESC) AS rn
   FROM readings) WHERE rn = 1"""
 
+_REPORTED = _STATUS_COLS.split(", ")[1:10]
+
+READING_REVISIONS = f"WITH {_DOCS},\n" + f"""
+versions AS (
+  SELECT {_STATUS_COLS}, 0 AS src, NULL::TIMESTAMP AS received_at, NULL::VARCHAR AS object_key, NULL::INTEGER AS position
+  FROM station_status_stored
+  UNION ALL
+  SELECT {_STATUS_COLS}, 1, received_at, object_key, position FROM readings
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY dt, station_id, last_reported
+                               ORDER BY src, received_at, object_key, position) AS n,
+         count(*) OVER (PARTITION BY dt, station_id, last_reported) AS of_all
+  FROM versions
+),
+compared AS (
+  SELECT dt, station_id, last_reported, count(*) AS versions,
+         concat_ws(',', {", ".join(f"CASE WHEN count(DISTINCT coalesce({c}::VARCHAR, 'none')) > 1 THEN '{c}' END" for c in sorted(_REPORTED))}) AS changed,
+         max(CASE WHEN n = 1 THEN num_bikes_available END) AS first_bikes,
+         max(CASE WHEN n = of_all THEN num_bikes_available END) AS last_bikes
+  FROM numbered GROUP BY dt, station_id, last_reported
+)
+SELECT * FROM compared WHERE changed <> ''"""
+
 DAILY_SUMMARY = _BASE + """
 SELECT station_id, dt, count(*) AS readings, min(num_bikes_available) AS min_bikes,
        max(num_bikes_available) AS max_bikes, avg(num_bikes_available) AS avg_bikes,

@@ -159,6 +159,29 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CURRENT_TXN).parquet(path).select(*CURRENT)
 
 
+def brand_day_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Brand-days whose paid amount later loads have changed.
+
+    Both states have one row per id. An id counts as changed in a brand-day
+    if its paid amount there differs, having none being different from any
+    amount. Brand-days without rows before can't have been reported, so they
+    give no row.
+    """
+    paid = F.when(F.col("status") == "paid", F.col("amount"))
+    none = F.lit(None).cast("double")
+    day = ["name", "created_at"]
+    rows = before.select("id", *day, paid.alias("_before"), none.alias("_after"), F.lit(True).alias("_known")).unionByName(
+        after.select("id", *day, none.alias("_before"), paid.alias("_after"), F.lit(False).alias("_known")))
+    per_id = rows.groupBy("id", *day).agg(
+        F.max("_before").alias("_before"), F.max("_after").alias("_after"), F.max("_known").alias("_known"))
+    return per_id.groupBy(*day).agg(
+        F.count_if(~F.col("_before").eqNullSafe(F.col("_after"))).alias("changed_ids"),
+        F.coalesce(F.sum("_before"), F.lit(0.0)).alias("paid_before"),
+        F.coalesce(F.sum("_after"), F.lit(0.0)).alias("paid_after"),
+        F.max("_known").alias("_known"),
+    ).where(F.col("_known") & (F.col("changed_ids") > 0)).drop("_known")
+
+
 # Quarantine.
 
 QUARANTINE_RULES = (
@@ -168,8 +191,11 @@ QUARANTINE_RULES = (
 )
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
-    """Every line that cleaning drops or alters, with the sorted list of failed checks."""
+def quarantine(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line that cleaning drops or alters, with the sorted list of failed checks.
+
+    Columns in ``keep`` are carried along unchanged.
+    """
     t = text_lines(raw)
     c = F.col
     created, paid = dates.parse_date(c("created_at")), dates.parse_date(c("paid_at"))
@@ -194,18 +220,19 @@ def quarantine(raw: DataFrame) -> DataFrame:
         t.withColumn("reasons", reasons)
         .where(F.size("reasons") > 0)
         .select("src_file", "src_line", "reasons",
-                (~F.coalesce(text.is_hex_id(c("id")), F.lit(False))).alias("dropped"))
+                (~F.coalesce(text.is_hex_id(c("id")), F.lit(False))).alias("dropped"), *keep)
     )
 
 
 def quarantine_job(spark: SparkSession, raw: DataFrame, master_dir: str) -> DataFrame:
-    """Write the quarantined lines, with their raw text, next to the master table."""
-    q = quarantine(raw)
-    keyed = raw.select("src_file", "src_line", *[F.col(c).alias(f"raw_{c}") for c in TXN])
-    # Lines repeat only as exact copies, so the raw text of a key is one value.
-    raw_text = keyed.groupBy("src_file", "src_line").agg(*[F.first(f"raw_{c}").alias(f"raw_{c}") for c in TXN])
-    sinks.parquet_overwrite(q.join(raw_text, ["src_file", "src_line"], "left"), f"{master_dir}/quarantine")
-    return q
+    """Write the quarantined lines, with their raw text, next to the master table.
+
+    Returns them from the written files, without the raw text.
+    """
+    raw_text = {f"raw_{c}": F.col(c) for c in TXN}
+    path = f"{master_dir}/quarantine"
+    sinks.parquet_overwrite(quarantine(raw.withColumns(raw_text), keep=list(raw_text)), path)
+    return spark.read.parquet(path).drop(*raw_text)
 
 
 # Reports over the master table.
@@ -307,10 +334,20 @@ def upsert_by_id_table(spark, data_dir):
 
 
 def quarantine_table(spark, data_dir):
-    run_dir = workspace.new_run_dir(spark, "transactions_quarantine")
+    """A master run and, beside its table, the lines that it dropped or altered."""
+    run_dir, table = _run(spark, "transactions_quarantine")
+    T.run_master_job(spark, _raw(spark, data_dir), run_dir, table)
     return quarantine_job(spark, _raw(spark, data_dir), run_dir)
 
 
+def brand_day_restatements_table(spark, data_dir):
+    """Restatements that the landed CSV files cause to what the raw lines alone had reported."""
+    run_dir = workspace.new_run_dir(spark, "brand_day_restatements")
+    accepted = csv_scan_job(spark, tables.txn_files(spark, data_dir), run_dir)
+    raw = _raw(spark, data_dir)
+    return brand_day_restatements(current_by_id(versions(raw, None)), current_by_id(versions(raw, accepted)))
+
+
 def status_distribution_table(spark, data_dir):
     return status_distribution(T.master_rows(spark, data_dir))
 

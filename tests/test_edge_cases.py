@@ -89,3 +89,46 @@ def test_distinct_ids_of_small_and_large_groups(spark):
                                     F.lit(None).cast("date").alias("created_at"), F.col("id").cast("string").alias("id"))
     found = {r.name: r.approx_ids for r in transaction_jobs.distinct_ids_approx(ids.unionByName(ids)).collect()}
     assert found["small"] == 90 and abs(found["large"] / 29910 - 1) < 0.05
+
+
+def test_rebuilt_day_without_readings_is_emptied(spark, tmp_path):
+    path, table = str(tmp_path / "table"), "rebuilt_days.station_status"
+    later = document(last_updated=T0 + 86400)
+    stations.rebuild_days(spark, payloads(spark, document(), later), path, table, str(tmp_path / "first"))
+    assert [r.dt for r in spark.table(table).orderBy("dt").collect()] == ["2024-03-04", "2024-03-05"]
+    # The kept documents of the second day turn out to hold nothing valid; the third day was never there.
+    stations.rebuild_days(spark, payloads(spark, document(), "{"), path, table, str(tmp_path / "second"), ["2024-03-05", "2024-03-06"])
+    assert [r.dt for r in spark.table(table).collect()] == ["2024-03-04"]
+
+
+def test_reading_revisions_name_what_differs(spark):
+    def reading(**changes):
+        return document(data={"stations": [STATION | changes]})
+
+    bodies = [reading(), reading(num_bikes_available=4, is_charging=True), reading(num_bikes_available=2),
+              reading(station_id="8"), reading(station_id="8")]
+    rows = stations.reading_revisions(None, stations.readings_with_arrival(payloads(spark, *bodies))).collect()
+    assert [(r.station_id, r.versions, r.changed, r.first_bikes, r.last_bikes) for r in rows] == [
+        ("7", 3, "is_charging,num_bikes_available", 1, 2)]
+
+
+def test_restated_brand_days(spark):
+    day, next_day = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def state(*rows):
+        return spark.createDataFrame([(i, name, "c", amount, status, on, None, "f", 1) for i, name, amount, status, on in rows], schemas.CURRENT_TXN)
+
+    before = state(("a", "x", 1.0, "paid", day), ("b", "x", 2.0, "paid", day), ("c", "y", 5.0, "paid", day),
+                   ("d", None, 3.0, "paid", None), ("e", "z", 7.0, "voided", day), ("g", "w", None, "paid", day))
+    after = state(("a", "x", 1.0, "paid", day), ("b", "x", 2.0, "paid", next_day), ("c", "y", 5.0, "paid", day),
+                  ("d", None, 3.0, "refunded", None), ("e", "z", 8.0, "voided", day), ("f", "x", 4.0, "paid", day), ("g", "w", 0.0, "paid", day))
+    rows = transaction_jobs.brand_day_restatements(before, after).collect()
+    assert {tuple(r) for r in rows} == {("x", day, 2, 3.0, 5.0), (None, None, 1, 3.0, 0.0), ("w", day, 1, 0.0, 0.0)}
+
+
+def test_quarantine_keeps_the_raw_text(spark, tmp_path):
+    line = (" bad ", "NULL", "c", "1.0", "paid", "2024-01-01", None, "f", 1)
+    raw = spark.createDataFrame([line, line], schemas.TXN_RAW)
+    found = transaction_jobs.quarantine_job(spark, raw, str(tmp_path))
+    assert found.count() == 2 and found.columns == ["src_file", "src_line", "reasons", "dropped"]
+    assert {(r.raw_id, r.raw_name) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {(" bad ", "NULL")}
