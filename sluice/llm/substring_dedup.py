@@ -1,11 +1,13 @@
-"""Find passages that several documents share, by MinHash banding of paragraphs.
+"""Find passages that several documents share, by the common cores of short paragraphs.
 
 Shared passages often stand in the middle of a line, so lines are cut into
 short paragraphs at places that only depend on the words nearby: the same
-passage is cut alike wherever it stands. Equal paragraphs count once. Each
-different one gets MinHash values of its word shingles; paragraphs that agree
-in a band are joined, their exact Jaccard similarity is verified, and links are
-followed to groups. The earliest document of a group keeps its paragraph.
+passage is cut alike wherever it stands. Equal paragraphs count once. Two
+different ones are linked if their word shingles have a Jaccard similarity of
+0.8 or more. Paragraphs are too short for that if they differ inside, so
+similar ones share all but a few shingles at their ends: each emits hashes of
+what is left without those, and equal hashes are joined. Links are followed to
+groups. The earliest document of a group keeps its paragraph.
 """
 
 from __future__ import annotations
@@ -17,22 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.text_arrays import Spans, Texts, mixed, shingled, slices
+from sluice.llm.text_arrays import Spans, Texts, shingled, slices
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
 
-SHINGLE_WORDS, MIN_SIMILARITY = 5, 0.8
-#: One value a band: shingles of five words are rare enough for single values
-#: to select, and a pair at the least similarity shares one with 1 - 0.2 ** 3.
-BANDS = 3
+#: Similar paragraphs have at least COMMON shingles in common for each that only one has (a Jaccard similarity of 0.8).
+SHINGLE_WORDS, COMMON = 5, 4
 #: Cuts lie more than REACH words apart and on average twice as far.
 REACH = 6
+#: Rare longer stretches without a cut are cut at multiples of this. Under 40
+#: words, a difference inside always takes the similarity below 0.8.
+LONGEST = 32
 #: Shorter runs of shared paragraphs are common phrases, not passages.
 MIN_PASSAGE_WORDS = 20
 #: Bytes between two shared paragraphs that still count as one passage.
 GAP_BYTES = 40
 
-_SEEDS = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+
+def _counted(sizes: np.ndarray) -> np.ndarray:
+    """0 to size - 1 for every size, end to end."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,80 +60,62 @@ def paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.append(cuts[1:], n)
     ends = np.minimum(ends, end[line[cuts]]) if n else ends[:0]
     cuts = cuts[:len(ends)]
+    pieces = np.maximum(ends - cuts - REACH - 1, 0) // LONGEST + 1
+    nth = _counted(pieces)
+    cuts, ends = np.repeat(cuts, pieces) + nth * LONGEST, np.repeat(ends, pieces)
+    ends = np.where(nth + 1 < np.repeat(pieces, pieces), cuts + LONGEST, ends)
     long = ends - cuts >= SHINGLE_WORDS
     return cuts[long], ends[long], owner[line[cuts[long]]]
 
 
-def _min_hashes(texts: Texts, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    shingles = shingled(texts.word_hashes, SHINGLE_WORDS)
-    edges = np.column_stack([a, b - SHINGLE_WORDS + 1]).ravel()
-    if len(edges) and edges[-1] == len(shingles):
-        edges = edges[:-1]
-    return [np.minimum.reduceat(mixed(shingles ^ seed), edges)[::2] if len(edges) else np.zeros(0, np.uint64) for seed in _SEEDS]
+def _cores(words: Spans, a: np.ndarray, b: np.ndarray) -> pa.Array:
+    """Hashes of each paragraph without up to a fifth of its shingles at the ends:
+    first the whole, then the two that lack one, the three that lack two, and so on."""
+    most = (b - a - SHINGLE_WORDS + 1) // (COMMON + 1)
+    sizes = (most + 1) * (most + 2) // 2
+    nth = _counted(sizes)
+    less = np.repeat(np.arange(LONGEST), np.arange(1, LONGEST + 1))[nth]
+    front = nth - less * (less + 1) // 2
+    hashes = words.hashes(np.repeat(a, sizes) + front, np.repeat(b, sizes) - (less - front))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(hashes.view(np.int64)))
 
 
-def document_paragraphs(docs: DataFrame, with_bands: bool) -> DataFrame:
-    """Hash of every paragraph, with its MinHash values or else its place:
-    doc_id, start and stop (bytes of the UTF-8 text) and n_words."""
-    bands = [f"band{k}" for k in range(BANDS)]
-    names = ["hash", *(bands if with_bands else ["doc_id", "start", "stop", "n_words"])]
+def document_paragraphs(docs: DataFrame, with_cores: bool) -> DataFrame:
+    """Hash and n_words of every paragraph, with the hashes of its cores or else
+    its place: doc_id, start and stop (bytes of the UTF-8 text)."""
+    names = ["hash", "n_words", *(["cores"] if with_cores else ["doc_id", "start", "stop"])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
             a, b, owner = paragraphs(texts)
-            columns = [pa.array(Spans(texts.word_hashes).hashes(a, b).view(np.int64))]
-            if with_bands:
-                columns += [pa.array(m.view(np.int64)) for m in _min_hashes(texts, a, b)]
+            words = Spans(texts.word_hashes)
+            columns = [pa.array(words.hashes(a, b).view(np.int64)), pa.array((b - a).astype(np.int32))]
+            if with_cores:
+                columns.append(_cores(words, a, b))
             else:
                 columns += [part.column("doc_id").take(pa.array(owner)), *(pa.array(x.astype(np.int32)) for x in (
-                    texts.words[0][a] - texts.offsets[owner], texts.words[1][b - 1] - texts.offsets[owner], b - a))]
+                    texts.words[0][a] - texts.offsets[owner], texts.words[1][b - 1] - texts.offsets[owner]))]
             yield pa.record_batch(columns, names)
 
-    schema = "hash long, " + (", ".join(f"{b} long" for b in bands) if with_bands else "doc_id long, start int, stop int, n_words int")
+    schema = "hash long, n_words int, " + ("cores array<long>" if with_cores else "doc_id long, start int, stop int")
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def similarity(a: str, b: str) -> float:
-    """Exact Jaccard similarity of the sets of word shingles."""
-    x, y = ({tuple(w[i:i + SHINGLE_WORDS]) for i in range(max(1, len(w) - SHINGLE_WORDS + 1))} for w in (a.split(), b.split()))
-    return len(x & y) / len(x | y)
-
-
-def colliding(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different paragraphs that share a band.
+def similar(found: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar paragraphs; one that occurs several times is linked to itself too.
 
-    Within a band, a paragraph is paired with the smallest hash and with its
-    neighbour in the order of the next band: as many pairs as paragraphs, while
-    similar ones, which mostly agree in the next band too, stand side by side.
+    Each paragraph is linked to the shortest one with the same core. That loses
+    none: if two are similar by a core, the shortest is similar to both. Equal
+    paragraphs are counted first, so only different ones meet at a core.
     """
-    keyed = distinct.select("hash", F.explode(F.array(*(
-        F.struct(F.col(f"band{k}").alias("key"), F.col(f"band{(k + 1) % BANDS}").alias("next")) for k in range(BANDS)))).alias("band"))
-    group = Window.partitionBy("band.key").orderBy("band.next", "hash")
-    pairs = keyed.select("hash", F.first("hash").over(group).alias("top"), F.lag("hash").over(group).alias("near"))
-    return pairs.select(F.col("hash").alias("a"), F.explode(F.array_distinct(F.array("top", "near"))).alias("b")).where("a <> b").distinct()
-
-
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose paragraphs are similar enough."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(x["hash"], text.encode()[x["start"]:x["stop"]].decode()) for text, own in zip(
-                *(batch.column(c).to_pylist() for c in ("text", "chosen")), strict=True) for x in own]
-            yield pa.record_batch([pa.array([h for h, _ in found], pa.int64()), pa.array([t for _, t in found], pa.string())], ["hash", "text"])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ok = [similarity(a, b) >= MIN_SIMILARITY for a, b in zip(*(batch.column(c).to_pylist() for c in ("text_a", "text_b")), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    places = document_paragraphs(docs, False).join(wanted, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "start", "stop")).alias("at"))
-    by_doc = places.groupBy("at.doc_id").agg(F.collect_list(F.struct("hash", "at.start", "at.stop")).alias("chosen"))
-    texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(by_doc, "doc_id").select("text", "chosen").mapInArrow(
-        read, "hash long, text string").dropDuplicates(["hash"]), "colliding_paragraphs")
-    sides = [texts.select(F.col("hash").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    distinct = found.groupBy("hash", "n_words", "cores").agg((F.count(F.lit(1)) > 1).alias("several"))
+    keyed = distinct.select("hash", "n_words", "several", F.posexplode("cores").alias("nth", "core")).select(
+        "core", "hash", "n_words", "several", F.floor((F.sqrt(8 * F.col("nth") + 1) - 1) / 2).cast("int").alias("less"))
+    top = F.first(F.struct("less", "hash")).over(Window.partitionBy("core").orderBy("less", "hash"))
+    common = F.col("n_words") - F.col("less") - (SHINGLE_WORDS - 1)
+    return keyed.withColumn("top", top).where(F.when(
+        F.col("hash") == F.col("top.hash"), F.col("several") & (F.col("less") == 0)).otherwise(
+        COMMON * (F.col("less") + F.col("top.less")) <= common)).select(F.col("hash").alias("a"), F.col("top.hash").alias("b"))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -139,12 +127,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     without doc_id or text have no passages; rows with the same doc_id count as
     one document.
     """
-    distinct = staged(document_paragraphs(docs, True).groupBy("hash", *(f"band{k}" for k in range(BANDS))).agg(
-        F.count(F.lit(1)).alias("copies")), "distinct_paragraphs")
-    pairs = staged(colliding(distinct), "paragraph_pairs")
-    groups = connected_components(_verified(pairs, docs)).withColumnRenamed("node", "hash")
-    several = distinct.where("copies > 1").select("hash").unionByName(groups.select("hash")).distinct().join(
-        groups, "hash", "left").select("hash", F.coalesce("component", "hash").alias("component"))
+    links = staged(similar(document_paragraphs(docs, True)), "similar_paragraphs")
+    several = connected_components(links).withColumnRenamed("node", "hash")
     found = document_paragraphs(docs, False).join(several, "hash").select("component", "doc_id", "start", "stop", "n_words")
     found = staged(found, "repeated_paragraphs")
     kept = found.groupBy("component").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last")).where("kept < last")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import (
@@ -92,6 +93,29 @@ def test_shared_passages(spark, docs, empty):
     assert substring_dedup.without_shared_passages(empty).count() == 0
 
 
+def test_similar_paragraphs_are_all_joined(spark):
+    # Many different lines hold one phrase; a few pairs among them differ in their last word only.
+    phrase, rng = prose(80, 6), random.Random(5)
+    lines = [f"{prose(1000 + i, rng.randint(1, 3))} {phrase} {prose(3000 + i, rng.randint(2, 4))}" for i in range(400)]
+    lines += [f"{x} {prose(5000 + i, 1)}" for i, x in enumerate(lines[::7])]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    texts = substring_dedup.Texts.of(pa.array(lines))
+    a, b, _ = substring_dedup.paragraphs(texts)
+    spans = texts.data.tobytes()
+    found = sorted({tuple(spans[texts.words[0][x]:texts.words[1][y - 1]].split()) for x, y in zip(a, b, strict=True)})
+    sets = [{w[i:i + 5] for i in range(len(w) - 4)} for w in found]
+    near = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    links = substring_dedup.similar(substring_dedup.document_paragraphs(rows, True)).collect()
+    hashes = substring_dedup.Texts.of(pa.array([b" ".join(w).decode() for w in found]))
+    at = hashes.word_offsets
+    place = {int(h): i for i, h in enumerate(substring_dedup.Spans(hashes.word_hashes).hashes(at[:-1], at[1:]).view(np.int64))}
+
+    def roots(pairs):
+        return simhash.spanning_roots(len(found), iter([tuple(np.array(pairs, int).reshape(-1, 2).T)])).tolist()
+
+    assert len(near) > 20 and roots([(place[x.a], place[x.b]) for x in links]) == roots(near)
+
+
 def test_packing_round_trip(docs, texts, empty, folder):
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
     rows = packing.packed(docs, ranks, with_ids=True).collect()
