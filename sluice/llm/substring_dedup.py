@@ -2,7 +2,8 @@
 
 Shared passages often stand in the middle of a line, so lines are cut into
 short paragraphs at places that only depend on the words nearby: the same
-passage is cut alike wherever it stands. Equal paragraphs count once. Two
+passage is cut alike wherever it stands. Neighbouring lines too short for a
+paragraph of their own, as in verse or lists, are read as one line. Equal paragraphs count once. Two
 different ones are linked if their word shingles have a Jaccard similarity of
 0.8 or more. Paragraphs are too short for that if they differ inside, so
 similar ones share all but a few shingles at their ends: each emits hashes of
@@ -41,10 +42,21 @@ def _counted(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _joined(first: np.ndarray, end: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines that have words, where neighbours under SHINGLE_WORDS words form one."""
+    solid = end > first
+    first, end, owner = first[solid], end[solid], owner[solid]
+    short = end - first < SHINGLE_WORDS
+    opens = np.ones(len(first), bool)
+    opens[1:] = ~(short[1:] & short[:-1]) | (owner[1:] != owner[:-1])
+    return first[opens], end[np.append(opens[1:], True)] if len(end) else end, owner[opens]
+
+
 def paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end word and text index of every paragraph of at least SHINGLE_WORDS words."""
     line_start, line_end, owner = texts.lines()
     first, end = (np.searchsorted(texts.words[0], x) for x in (line_start, line_end))
+    first, end, owner = _joined(first, end, owner)
     n = len(texts.words[0])
     line = np.repeat(np.arange(len(first)), end - first)
     here = shingled(np.append(texts.word_hashes, np.zeros(1, np.uint64)), 2)

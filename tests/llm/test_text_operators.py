@@ -116,6 +116,15 @@ def test_similar_paragraphs_are_all_joined(spark):
     assert len(near) > 20 and roots([(place[x.a], place[x.b]) for x in links]) == roots(near)
 
 
+def test_passages_in_short_lines(spark):
+    words = prose(90, 60).split()
+    verse = "\n".join(" ".join(words[i:i + 4]) for i in range(0, 60, 4))
+    rows = spark.createDataFrame([(i, f"{prose(91 + i, 30)}\n\n{verse}\n{prose(95 + i, 30)}") for i in range(3)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.kept_doc_ids) for r in substring_dedup.shared_passages(rows).collect()}
+    assert found == {1: (60, [0]), 2: (60, [0])}
+    assert all(verse[:20] not in r.text for r in substring_dedup.without_shared_passages(rows).where("doc_id > 0").collect())
+
+
 def test_packing_round_trip(docs, texts, empty, folder):
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
     rows = packing.packed(docs, ranks, with_ids=True).collect()
