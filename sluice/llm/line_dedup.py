@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, up to one changed word.
+"""Remove lines that repeat an earlier line, up to one changed word in five or more.
 
 Lines of different texts are compared by deletion neighbourhoods: every line
 emits hashes of itself with each single word left out. Two lines that differ in
@@ -24,8 +24,8 @@ from sluice.llm.text_arrays import Spans, Texts, slices
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
 
-#: Shorter lines never count as repeated, or only if they are equal.
-MIN_WORDS, MIN_WORDS_EDITED = 5, 10
+#: Shorter lines count as repeated only if they are equal: one other word gives them another meaning.
+MIN_WORDS_EDITED = 5
 
 _U = np.uint64
 _BACK, _REPLACED = _U(0xA24BAED4963EE407), _U(0x9FB21C651E98DF25)
@@ -35,8 +35,8 @@ def _signed(h: np.ndarray) -> pa.Array:
     return pa.array(h.view(np.int64))
 
 
-def lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of at least ``min_words`` words: doc_id, line (from 0), n_words, the
+def lines(docs: DataFrame) -> DataFrame:
+    """Lines that have words: doc_id, line (from 0), n_words, the
     hash of the words, and hashes of the line's halves. Lines with an odd
     number of words have two front and two back halves, with and without the
     middle word."""
@@ -47,8 +47,8 @@ def lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             starts, ends, owner = texts.lines()
             number = np.arange(len(starts)) - np.searchsorted(owner, owner)
             a, b = (np.searchsorted(texts.words[0], x) for x in (starts, ends))
-            long = b - a >= min_words
-            a, b, number, owner = a[long], b[long], number[long], owner[long]
+            solid = b > a
+            a, b, number, owner = a[solid], b[solid], number[solid], owner[solid]
             words = Spans(texts.word_hashes)
             short, more = (b - a) // 2, (b - a + 1) // 2
             yield pa.record_batch([
@@ -133,7 +133,8 @@ def edited_links(distinct: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every line that repeats an earlier one, or differs from it in one word.
+    """Every line that repeats an earlier one, or differs from it in one word
+    if both have at least MIN_WORDS_EDITED words. Lines without words do not count.
 
     Returns doc_id, line (from 0), and kept_doc_id, kept_line: the earliest line
     of its group by doc_id and line. Only doc_id and text are read. Lines are

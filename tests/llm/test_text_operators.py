@@ -84,6 +84,14 @@ def test_repeated_lines(docs, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_repeated_short_lines(spark):
+    rows = spark.createDataFrame([
+        (1, "All rights reserved.\nthe shop opens at nine\n\nyes"), (2, "All rights  reserved.\nthe shop opens at ten\n\nno"),
+        (3, "All rights waived.\nyes\nnow the shop opens at nine")], "doc_id long, text string")
+    found = {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in line_dedup.repeated_lines(rows).collect()}
+    assert found == {(2, 0): (1, 0), (2, 1): (1, 1), (3, 1): (1, 3), (3, 2): (1, 1)}
+
+
 def test_shared_passages(spark, docs, empty):
     passage = prose(50, 55)
     both = spark.createDataFrame([(100 + i, f"{prose(60 + i, 80)} {passage} {prose(70 + i, 80)}", "h", 0) for i in range(3)], SCHEMA)
