@@ -96,7 +96,9 @@ def chat_windows(conversations: DataFrame, ranks_path: str, window_tokens: int =
     new_from (where turns not seen before begin), loss (spans of text to learn;
     all places in code points) and n_tokens. NULL roles and texts are empty.
     Turns are never cut: one that is longer than the budget has a window of its
-    own that exceeds it. Turns with equal numbers are ordered by role and text;
+    own that exceeds it. After a system turn that leaves less than the history
+    budget and a quarter of it, windows exceed the budget too, so that answers
+    keep their questions. Turns with equal numbers are ordered by role and text;
     repeated rows are turns of their own. Rows without conv_id are left out.
     """
     turns = conversations.where("conv_id IS NOT NULL").select(
@@ -113,15 +115,16 @@ def chat_windows(conversations: DataFrame, ranks_path: str, window_tokens: int =
     # The first turn stays in every window if it is a system turn.
     system = turns.where("before = 0 AND role = 'system'").select("conv_id", F.struct("before", "role", "text", "tokens").alias("system"))
     turns = turns.join(system, "conv_id", "left")
-    room = F.greatest(F.lit(1), F.lit(window_tokens - history_tokens) - F.coalesce("system.tokens", F.lit(0)))
+    room = F.greatest(F.lit(max(1, history_tokens // 4)), F.lit(window_tokens - history_tokens) - F.coalesce("system.tokens", F.lit(0)))
     first, last = F.floor(F.col("before") / room), F.floor((F.col("before") + F.col("tokens") - 1) / room)
     turns = turns.withColumn("window", 2 * first + (first != last).cast("int"))
 
     turn = F.struct("before", "role", "text", "tokens")
     fresh = turns.select("conv_id", "window", turn.alias("turn"), F.lit(True).alias("fresh"))
     starts = turns.groupBy("conv_id", "window").agg(F.min("before").alias("start"), F.first("system").alias("system"))
-    # History is shorter than a stretch of the budget, so it reaches three windows ahead at most.
-    history = turns.select("conv_id", F.explode(F.array(*(F.col("window") + k for k in (1, 2, 3)))).alias("window"), turn.alias("turn")).join(
+    # Two window numbers belong to each stretch of the budget that the history can reach over.
+    reach = 2 * F.ceil(F.lit(history_tokens) / room) + 1
+    history = turns.select("conv_id", F.explode(F.sequence(F.col("window") + 1, F.col("window") + reach)).alias("window"), turn.alias("turn")).join(
         starts.select("conv_id", "window", "start"), ["conv_id", "window"]).where(
         (F.col("start") - F.col("turn.before") <= history_tokens) & ((F.col("turn.before") > 0) | (F.col("turn.role") != "system")))
     kept = starts.where("system IS NOT NULL AND start > 0").select("conv_id", "window", F.col("system").alias("turn"), F.lit(False).alias("fresh"))

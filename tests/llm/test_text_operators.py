@@ -224,3 +224,18 @@ def test_chat_windows_read_back(spark, folder):
     assert [t for w in windows for t in chat.turns_of(w.text[w.new_from:])] == [(r or "", t or "") for r, t in turns]
     learned = [chat.unescaped(w.text[s.start:s.stop]) for w in windows for s in w.loss]
     assert learned == [t for r, t in turns if r == "assistant"]
+
+
+def test_chat_history_after_long_system_turn(spark, folder):
+    # Made up for the test: short questions and answers after system turns of several lengths.
+    ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    encoder = packing.byte_bpe(ranks)
+    talks = {n: [("system", prose(n, n)), *(("assistant" if k % 2 else "user", prose(100 + k, 6)) for k in range(30))] for n in (5, 120, 160, 400)}
+    rows = spark.createDataFrame([(n, i, r, t) for n, own in talks.items() for i, (r, t) in enumerate(own)], "conv_id long, turn long, role string, text string")
+    for w in chat.chat_windows(rows, ranks, 1024, 256).collect():
+        turns = talks[w.conv_id]
+        size = [len(encoder.encode_ordinary(chat.formatted_turn(*x))) for x in turns]
+        first = turns.index(chat.turns_of(w.text[w.new_from:])[0])
+        expected = [x for i, x in enumerate(turns[:first]) if i == 0 or sum(size[i:first]) <= 256]
+        assert chat.turns_of(w.text[:w.new_from]) == expected
+        assert w.n_tokens <= max(1024, size[0] + 256 + 64 + max(size[1:]))
