@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.text_arrays import LOWER, Texts, slices
+from sluice.llm.text_arrays import LOWER, Spans, Texts, slices
 from sluice.workspace import staged
 
 LONGEST = 3
 #: Words whose grams are written at once.
 _WORDS = 1 << 18
+_U = np.uint64
 
 #: Bytes in lower case, with all that ends a piece as a line break.
 _PIECES = LOWER.copy()
@@ -39,8 +40,12 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return data[np.repeat(starts - at[:-1], ends - starts) + np.arange(at[-1])], at
 
 
-def grams(docs: DataFrame) -> DataFrame:
-    """(lang, gram): for every word the gram that it starts, with single spaces."""
+def grams(docs: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, lang, n, grams): for every word the gram that it starts.
+
+    Equal grams of neighbouring texts are counted at once. All that begin with
+    the same node are in one of ``buckets``; a row holds many, one to a line.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
@@ -52,25 +57,41 @@ def grams(docs: DataFrame) -> DataFrame:
             piece = np.cumsum(texts.data == 10)[starts] + owner
             data, at = _spans(np.append(texts.data, np.uint8(32)), starts, ends + 1)
             data[at[1:] - 1] = 32
-            last = np.minimum(np.arange(len(starts)) + LONGEST, np.searchsorted(piece, piece, "right"))
-            for a in range(0, len(starts), _WORDS):
-                own, cuts = _spans(data, at[a:a + _WORDS][:len(last[a:a + _WORDS])], at[last[a:a + _WORDS]] - 1)
-                text = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(own))
-                yield pa.record_batch([part.column("lang").take(pa.array(owner[a:a + _WORDS])), text], ["lang", "gram"])
+            langs = part.column("lang").dictionary_encode()
+            lang = langs.indices.to_numpy()[owner]
+            first, behind, spans = np.arange(len(starts)), np.searchsorted(piece, piece, "right"), Spans(data)
+            gram, node = (spans.hashes(at[:-1], at[np.minimum(first + k, behind)]) for k in (LONGEST, LONGEST - 1))
+            _, first, count = np.unique(gram + lang.astype(_U), return_index=True, return_counts=True)
+            keys = np.stack([node[first] % _U(buckets), lang[first], count]).astype(np.int64)
+            order = np.lexsort((node[first], *keys))
+            first, keys = first[order], keys[:, order]
+            for a in range(0, len(first), _WORDS):
+                own, key = first[a:a + _WORDS], keys[:, a:a + _WORDS]
+                text, cuts = _spans(data, at[own], at[np.minimum(own + LONGEST, behind[own])])
+                text[cuts[1:] - 1] = 10
+                row = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(axis=0)))
+                cuts = np.append(cuts[row], len(text)).astype(np.int32)
+                yield pa.record_batch([
+                    pa.array(key[0, row].astype(np.int32)), langs.dictionary.take(pa.array(key[1, row])), pa.array(key[2, row]),
+                    pa.StringArray.from_buffers(len(row), pa.py_buffer(cuts), pa.py_buffer(text))], ["bucket", "lang", "n", "grams"])
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string")).mapInArrow(
-        run, "lang string, gram string")
+        run, "bucket int, lang string, n long, grams string")
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, size, n) for phrases of up to LONGEST words that occur ``least`` times; size 0 counts all words."""
-    edges = grams(docs).groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n"))
+    """(lang, phrase, size, n) for all words, and for phrases of up to LONGEST words that occur ``least`` times."""
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Edges of a node are in one bucket, so it is complete there; only words are added up over all buckets.
+    dealt = grams(docs, buckets).repartition("bucket").select("bucket", "lang", "n", F.explode(F.split("grams", "\n")).alias("gram")).where("gram <> ''")
+    edges = dealt.groupBy("bucket", "lang", "gram").agg(F.sum("n").alias("n"))
     spaces = F.length("gram") - F.length(F.replace("gram", F.lit(" "), F.lit("")))
     nodes = [F.when(spaces >= k - 1, F.substring_index("gram", " ", k)) for k in range(1, LONGEST)]
     full = F.when((spaces == LONGEST - 1) & (F.col("n") >= least), F.col("gram"))
-    flows = edges.select("lang", F.explode(F.array(F.lit(""), *nodes, full)).alias("phrase"), "n").where("phrase IS NOT NULL")
-    counts = flows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
-    return counts.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
+    flows = edges.select("bucket", "lang", F.explode(F.array(*nodes, full)).alias("phrase"), "n").where("phrase IS NOT NULL")
+    flows = flows.groupBy("bucket", "lang", "phrase").agg(F.sum("n").alias("n")).withColumn("size", F.size(F.split("phrase", " "))).where(
+        (F.col("n") >= least) | (F.col("size") < LONGEST - 1))
+    return flows.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def compacted(counts: DataFrame) -> DataFrame:
@@ -136,7 +157,7 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, inside: int
     scored = cuts.withColumn("score", F.expr("over div under")).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")).cast("long")
     best = scored.withColumn("rank", rank).where(F.col("rank") <= top)
-    return best.join(counts.where("size = 0").select("lang", "n"), "lang").select(
+    return best.join(counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
         "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 

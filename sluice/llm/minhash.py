@@ -118,39 +118,47 @@ def with_crowd(dealt: DataFrame) -> DataFrame:
     return dealt.join(dealt.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("n").alias("crowd")), "doc_id")
 
 
-def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def full_sets(docs: DataFrame, named: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, shingles): the sorted hashes of all shingles of the documents in ``named``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches, "text"):
+            yield pa.record_batch([part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(texts, shingle_words)], pa.binary())],
+                                  ["doc_id", "shingles"])
+
+    return docs.join(named, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
+
+
+def confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` hundredths of their union."""
 
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS) for c in ("sign_a", "sign_b"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS) for c in ("signature_a", "signature_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= AGREEING))
 
-    def side(rows: DataFrame, name: str, value: str, other: str) -> DataFrame:
-        return rows.select(F.col("doc_id").alias(name), F.col(value).alias(f"{other}_{name}"), F.col("n_shingles").alias(f"n_{name}"))
-
-    likely = pairs.join(side(signed, "a", "signature", "sign"), "a").join(side(signed, "b", "signature", "sign"), "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b", "sign_a", "sign_b")
-    likely = staged(likely.mapInArrow(agreeing, "a long, b long"), "minhash_pairs")
-    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches, "text"):
-            yield pa.record_batch([part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(texts, shingle_words)], pa.binary())],
-                                  ["doc_id", "shingles"])
-
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for pair in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+            for pair in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), _U) for x in pair)
                 common = len(a) + len(b) - len(np.union1d(a, b))
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = docs.join(named, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary")
-    sides = [full.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
-    return likely.join(sides[0], "a").join(sides[1], "b").select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long").distinct()
+    def both(pairs: DataFrame, rows: DataFrame, *values: str) -> DataFrame:
+        for x in "ab":
+            pairs = pairs.join(rows.select(F.col("doc_id").alias(x), *(F.col(v).alias(f"{v}_{x}") for v in values)), x)
+        return pairs
+
+    likely = both(pairs, signed, "signature", "n_shingles").where(
+        F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent).select(
+        "a", "b", "signature_a", "signature_b").mapInArrow(agreeing, "a long, b long")
+    return both(likely, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long").distinct()
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(pairs.select(F.col("b").alias("doc_id")).distinct()).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -169,15 +177,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "doc_id", "n_shingles", "signature", "content").distinct(), "minhash_texts")
 
     pairs = staged(stars(buckets(signed, WIDE), F.xxhash64("doc_id")), "minhash_stars")
-    links = staged(confirmed(pairs, signed, docs, shingle_words, percent), "minhash_links")
+    # Whole texts are dealt out once, and only those that share a bucket.
+    sets = staged(full_sets(docs, _members(pairs), shingle_words), "minhash_shingles")
+    links = staged(confirmed(pairs, signed, sets, percent), "minhash_links")
     groups = staged(connected_components(links), "minhash_groups")
 
     # Texts around a centre that is not connected with all of them.
     open_centres = _between_groups(pairs, groups).select("b").distinct()
-    unsettled = pairs.join(open_centres, "b").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    unsettled = _members(pairs.join(open_centres, "b"))
     dealt = with_crowd(staged(buckets(signed.join(unsettled, "doc_id", "left_semi"), NARROW), "minhash_buckets"))
     narrow = stars(dealt, F.xxhash64("doc_id", "bucket"), -F.col("crowd"))
-    more = confirmed(_between_groups(narrow, groups), signed, docs, shingle_words, percent)
+    more = confirmed(_between_groups(narrow, groups), signed, sets, percent)
 
     same = found.join(copies.where("first < last"), "content").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     named = connected_components(links.unionByName(more).unionByName(same)).withColumnRenamed("node", "doc_id")
