@@ -44,9 +44,3 @@ def int_or_bool_flag(text: Column) -> Column:
         .when(text == F.lit("true"), F.lit(True))
         .when(text == F.lit("false"), F.lit(False))
     )
-
-
-def strict_bool(text: Column) -> Column:
-    """JSON booleans only; anything else is NULL."""
-    return F.when(text == F.lit("true"), F.lit(True)).when(text == F.lit("false"), F.lit(False))
-

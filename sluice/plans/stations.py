@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sluice.operators import dedup
 from sluice.sources import landed_files, schemas, sinks, station_feed, tables
 from sluice.storage import path_exists
+from sluice.workspace import staged
 
 log = logging.getLogger("sluice.stations")
 
@@ -131,14 +132,14 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, table_path: str, t
     """
     stage = f"{run_dir}/staged_payloads"
     _stage_payloads(payloads, stage)
-    staged = spark.read.parquet(stage)
+    documents = spark.read.parquet(stage)
     rejects_path = f"{run_dir}/rejects"
-    sinks.parquet_overwrite(staged.where(F.col("reason").isNotNull()).select(
+    sinks.parquet_overwrite(documents.where(F.col("reason").isNotNull()).select(
         "object_key", "system_id", "received_at", "reason", "missing"), rejects_path)
 
     incoming_path = f"{run_dir}/incoming"
     sinks.parquet_overwrite(
-        station_feed.valid_readings(staged, keep=("object_key", "system_id", "received_at")), incoming_path)
+        station_feed.valid_readings(documents, keep=("object_key", "system_id", "received_at")), incoming_path)
     incoming = spark.read.parquet(incoming_path)
     days = sorted(r["dt"] for r in incoming.select("dt").distinct().collect())
 
@@ -230,15 +231,19 @@ def payload_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_rejects(tables.station_payloads(spark, data_dir))
 
 
+def _landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of every landed document, decoded once however often they are read."""
+    return staged(readings_with_arrival(tables.station_payloads(spark, data_dir)), "landed_readings")
+
+
 def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table an ingest of every landed document leaves, as a lazy plan."""
-    return merged_status(tables.station_status_stored(spark, data_dir),
-                         readings_with_arrival(tables.station_payloads(spark, data_dir)))
+    return merged_status(tables.station_status_stored(spark, data_dir), _landed_readings(spark, data_dir))
 
 
 def merge_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = tables.station_status_stored(spark, data_dir)
-    incoming = readings_with_arrival(tables.station_payloads(spark, data_dir))
+    incoming = _landed_readings(spark, data_dir)
     return merge_audit(stored, incoming, merged_status(stored, incoming))
 
 

@@ -49,6 +49,10 @@ STATION_STATUS = _struct(
 )
 STATION_COLUMNS = tuple(f.name for f in STATION_STATUS.fields)
 
+# What stations declared about themselves, and when.
+STATION_DIRECTORY = _struct(
+    ("station_id", S), ("valid_from", TS), ("valid_to", TS), ("name", S), ("lat", D), ("lon", D), ("capacity", I))
+
 # Station fields the feed decoder knows, in table order.
 STATION_FIELDS = (
     "station_id", "num_bikes_available", "num_bikes_disabled", "num_docks_available",
@@ -57,13 +61,3 @@ STATION_FIELDS = (
 )
 # Fields every document must carry in at least one element.
 REQUIRED_STATION_FIELDS = ("station_id", "last_reported", "num_bikes_available", "num_docks_available")
-
-# A snapshot document read leniently: every station element as a text map so
-# absent and null fields stay distinguishable, and the envelope's epoch as text.
-FEED_DOCUMENT = T.StructType([
-    T.StructField("last_updated", S, True),
-    T.StructField("data", T.StructType([
-        T.StructField("stations", T.ArrayType(T.MapType(S, S, True), True), True),
-    ]), True),
-    T.StructField("_corrupt_record", S, True),
-])

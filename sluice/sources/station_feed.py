@@ -1,10 +1,8 @@
-"""Decoding of landed bike-share ``station_status`` documents.
+"""Decoding of landed bike-share feed documents (``station_status``, ``station_information``).
 
-Each body is parsed once with ``from_json`` into an envelope whose stations
-are text maps, so absent and null fields stay apart and every leaf can be
-cast leniently afterwards. Station elements are typed with
-plain column expressions after a narrow explode, so they run in generated
-code.
+Each body is parsed once, to variants that keep JSON types: text stays apart
+from numbers and booleans, and an absent field from a null one. Station
+elements are typed with plain column expressions after a narrow explode.
 """
 
 from __future__ import annotations
@@ -18,37 +16,48 @@ from sluice.sources import schemas
 REJECT_REASONS = ("invalid_json", "no_last_updated", "no_stations", "empty_stations", "missing_field")
 
 
-# JSON strings among the values carry this mark until they are typed, so that
-# "77" and 77, or "true" and true, stay apart in the maps of text.
-TEXT_MARK = "\x01"
-_STRING = r'((?:[^"\\]++|\\.)*+)"'
+def _parsed(body: Column) -> Column:
+    """The members of a body that is one JSON object and nothing else, else NULL.
 
-
-def _with_marked_texts(body: Column) -> Column:
-    every = F.regexp_replace(body, f'"{_STRING}', r'"\\u0001$1"')
-    return F.regexp_replace(every, rf'"\\u0001{_STRING}(\s*):', '"$1"$2:')
-
-
-def _is_one_object(body: Column) -> Column:
-    """Whether the text is one JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(alone & body.rlike(r"^\s*\{"), F.lit(False))
+    The parser stops where a value ends, so the body is read as a member of a
+    larger object, and a checksum behind it shows that all of it was read. An
+    object that names a member twice is none.
+    """
+    end = F.xxhash64(body)
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":'), end.cast("string"), F.lit("}")))
+    members = F.try_variant_get(whole, "$.body", "map<string,variant>")
+    return F.when(F.try_variant_get(whole, "$.end", "bigint") == end, members)
 
 
 def _raw(m: Column, name: str) -> Column:
     return F.try_element_at(m, F.lit(name))
 
 
-def _field(m: Column, name: str) -> Column:
+def _is_a(value: Column, *kinds: str) -> Column:
+    kind = F.schema_of_variant(value)
+    return F.coalesce(F.regexp_extract(kind, "^[A-Z]+", 0).isin(*kinds), F.lit(False))
+
+
+def field_text(m: Column, name: str) -> Column:
     """The value as text, whether it was a JSON string or not."""
-    return F.ltrim(_raw(m, name), F.lit(TEXT_MARK))
+    return _raw(m, name).try_cast("string")
 
 
-def _station_id(m: Column) -> Column:
+def is_text(m: Column, name: str) -> Column:
+    return _is_a(_raw(m, name), "STRING")
+
+
+def _whole_text(m: Column, name: str) -> Column:
+    """The same without numbers that have a fraction or an exponent."""
+    fraction = F.schema_of_variant(_raw(m, name)).rlike(r"^(DOUBLE|DECIMAL\(\d+,[1-9]\d*\))$")
+    return F.when(~fraction, field_text(m, name))
+
+
+def station_id(m: Column) -> Column:
     """Text as given; a number as its integer text."""
-    raw = _raw(m, "station_id")
-    is_fraction = ~raw.startswith(TEXT_MARK) & numbers.is_plain_number(raw) & ~raw.rlike(numbers.INTEGER_PATTERN)
-    return F.when(is_fraction, raw.try_cast("decimal(38,9)").cast("decimal(29,0)").cast("string")).otherwise(_field(m, "station_id"))
+    text = field_text(m, "station_id")
+    is_fraction = _is_a(_raw(m, "station_id"), "DOUBLE", "DECIMAL") & ~text.rlike(numbers.INTEGER_PATTERN)
+    return F.when(is_fraction, text.try_cast("decimal(38,9)").cast("decimal(29,0)").cast("string")).otherwise(text)
 
 
 def _has_key(m: Column, name: str) -> Column:
@@ -60,31 +69,29 @@ def field_present(stations: Column, name: str) -> Column:
     return F.coalesce(F.exists(stations, lambda m: _has_key(m, name)), F.lit(False))
 
 
-def decode_documents(payloads: DataFrame) -> DataFrame:
+def decode_documents(payloads: DataFrame, required: tuple[str, ...] = schemas.REQUIRED_STATION_FIELDS) -> DataFrame:
     """Parse every payload body once; adds ``last_updated`` (bigint),
-    ``snapshot_ts``, ``dt``, ``stations`` (array of text maps), ``reason``
-    (NULL when the document is accepted) and ``missing``.
+    ``snapshot_ts``, ``dt``, ``stations`` (array of maps of variants), ``reason``
+    (NULL when the document is accepted) and ``missing``: those of the
+    ``required`` station fields that no element has.
     """
-    doc = F.from_json(
-        _with_marked_texts(F.col("body")), schemas.FEED_DOCUMENT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
-    )
     # The parse is the output of a (one-element) generator, so the optimizer
     # cannot inline it into every filter and column derived from it: each
     # body is parsed exactly once.
-    parsed = payloads.select("*", F.explode(F.array(doc)).alias("_doc"))
-    stations = F.col("_doc.data.stations")
+    parsed = payloads.select("*", F.explode(F.array(_parsed(F.col("body")))).alias("_doc"))
+    parsed = parsed.select("*", F.explode(F.array(
+        F.try_variant_get(_raw(F.col("_doc"), "data"), "$.stations", "array<map<string,variant>>"))).alias("_stations"))
+    stations = F.when(~F.exists("_stations", lambda m: m.isNull()), F.col("_stations"))
     # A time outside years 1 to 9999, such as milliseconds, is none that a day can be told from.
-    last_updated = numbers.integer_bigint(F.col("_doc.last_updated"))
+    epoch = _raw(F.col("_doc"), "last_updated")
+    last_updated = F.when(_is_a(epoch, "BIGINT"), epoch.try_cast("bigint"))
     last_updated = F.when(feed.epoch_to_timestamp(last_updated).isNotNull(), last_updated)
     # Required fields absent from every element, in sorted order.
     absent = F.array_compact(F.array(*[
-        F.when(~field_present(stations, f), F.lit(f)) for f in sorted(schemas.REQUIRED_STATION_FIELDS)
+        F.when(~field_present(stations, f), F.lit(f)) for f in sorted(required)
     ]))
-    unread = F.col("_doc.last_updated").isNull() & F.col("_doc.data").isNull() & F.col("_doc._corrupt_record").isNotNull()
-    invalid = F.col("_doc").isNull() | unread | ~_is_one_object(F.col("body"))
     reason = (
-        F.when(invalid, F.lit("invalid_json"))
+        F.when(F.col("_doc").isNull(), F.lit("invalid_json"))
         .when(last_updated.isNull(), F.lit("no_last_updated"))
         .when(stations.isNull(), F.lit("no_stations"))
         .when(F.size(stations) == 0, F.lit("empty_stations"))
@@ -98,7 +105,7 @@ def decode_documents(payloads: DataFrame) -> DataFrame:
         .withColumn("missing", F.when(F.col("reason") == "missing_field", F.array_join(absent, ",")))
         .withColumn("snapshot_ts", snapshot_ts)
         .withColumn("dt", F.date_format(snapshot_ts, "yyyy-MM-dd"))
-        .drop("_doc")
+        .drop("_doc", "_stations")
     )
 
 
@@ -114,19 +121,15 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def typed_reading_columns(m: Column) -> list[Column]:
-    """The station fields of one element (a text map) as typed columns."""
+    """The station fields of one element (a map of variants) as typed columns."""
     return [
-        _station_id(m).alias("station_id"),
-        numbers.truncated_int32(_field(m, "num_bikes_available")).alias("num_bikes_available"),
-        numbers.truncated_int32(_field(m, "num_bikes_disabled")).alias("num_bikes_disabled"),
-        numbers.truncated_int32(_field(m, "num_docks_available")).alias("num_docks_available"),
-        numbers.truncated_int32(_field(m, "num_docks_disabled")).alias("num_docks_disabled"),
-        feed.int_or_bool_flag(_field(m, "is_installed")).alias("is_installed"),
-        feed.int_or_bool_flag(_field(m, "is_renting")).alias("is_renting"),
-        feed.int_or_bool_flag(_field(m, "is_returning")).alias("is_returning"),
-        feed.strict_bool(_raw(m, "is_charging")).alias("is_charging"),
-        feed.strict_bool(_raw(m, "eightd_has_available_keys")).alias("eightd_has_available_keys"),
-        feed.epoch_text_to_timestamp(_field(m, "last_reported")).alias("last_reported"),
+        station_id(m).alias("station_id"),
+        *(numbers.truncated_int32(field_text(m, c)).alias(c) for c in (
+            "num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled")),
+        *(feed.int_or_bool_flag(_whole_text(m, c)).alias(c) for c in ("is_installed", "is_renting", "is_returning")),
+        *(F.when(_is_a(_raw(m, c), "BOOLEAN"), _raw(m, c).try_cast("boolean")).alias(c) for c in (
+            "is_charging", "eightd_has_available_keys")),
+        feed.epoch_text_to_timestamp(_whole_text(m, "last_reported")).alias("last_reported"),
     ]
 
 

@@ -11,8 +11,10 @@ from sluice.sources import schemas
 _SCHEMAS = {
     "txn_raw": schemas.TXN_RAW,
     "txn_files": schemas.TXN_FILES,
+    "txn_exporter_files": schemas.TXN_FILES,
     "station_payloads": schemas.STATION_PAYLOADS,
     "station_status_stored": schemas.STATION_STATUS,
+    "station_information": schemas.STATION_PAYLOADS,
 }
 
 
@@ -39,3 +41,11 @@ def station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_status_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_status_stored")
+
+
+def station_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "station_information")
+
+
+def txn_exporter_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "txn_exporter_files")

@@ -29,6 +29,13 @@ def document(**changes):
     (document() + " ", None),
     (document() + " x", "invalid_json"),
     (document() + document(), "invalid_json"),
+    (document() + "]", "invalid_json"),
+    (document() + "] junk", "invalid_json"),
+    (document() + "], [" + document(), "invalid_json"),
+    (document() + "}", "invalid_json"),
+    (document() + ',"end":1', "invalid_json"),
+    ("[" + document() + "]", "invalid_json"),
+    (document(data={"stations": [STATION, None]}), "no_stations"),
     (document().replace('"', "'"), "invalid_json"),
     (document(last_updated=str(T0)), "no_last_updated"),
     (document(last_updated=T0 * 1000), "no_last_updated"),
