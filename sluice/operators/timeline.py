@@ -1,8 +1,9 @@
-"""Neighbours in time within a key: the row before or after, and the latest point of another table.
+"""Neighbours in an order within a key: the row before or after, its number, and the latest point of another table.
 
-Each works within one key and day, and carries what a day hands on through a
-table with one row per key and day. So no task sorts the whole history of a
-key, and times are matched without a join on ranges.
+Each works within one key and block of that order (a day, if rows are ordered
+by time), and carries what a block hands on through a table with one row per
+key and block. So no task sorts the whole history of a key, and times are
+matched without a join on ranges.
 """
 
 from __future__ import annotations
@@ -13,20 +14,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_neighbour(rows: DataFrame, key: Sequence[str], at: str, values: Sequence[str], name: str, ahead: bool) -> DataFrame:
+def _with_blocks(rows: DataFrame, blocks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join what a block hands on, by key and ``_block``, NULL keys included."""
+    names = [*key, "_block"]
+    renamed = blocks.withColumnsRenamed({c: f"_of_{c}" for c in names})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in names]
+    return rows.join(renamed, same, "left").drop(*(f"_of_{c}" for c in names))
+
+
+def with_neighbour(rows: DataFrame, key: Sequence[str], at: str, values: Sequence[str], name: str, ahead: bool,
+                   block: Column | None = None) -> DataFrame:
     """Add ``name``: a struct of ``values`` from the key's next row by ``at``
-    (``ahead``) or its previous one; NULL where there is none. Times of a key are distinct.
+    (``ahead``) or its previous one; NULL where there is none. ``at`` is unique
+    within a key, and ``block`` (its day unless given) ascends with it.
     """
-    rows = rows.withColumns({"_day": F.to_date(at), "_own": F.struct(*values)})
-    order: Column = F.col(at) if ahead else F.desc(at)
-    in_day = rows.withColumn("_near", F.lead("_own").over(Window.partitionBy(*key, "_day").orderBy(order)))
-    edge = (F.min_by if ahead else F.max_by)("_own", at)
-    days = rows.groupBy(*key, "_day").agg(edge.alias("_edge"))
-    across = Window.partitionBy(*key).orderBy(F.col("_day") if ahead else F.desc("_day"))
-    days = days.select(*(F.col(k).alias(f"_{k}") for k in key), F.col("_day").alias("_d"), F.lead("_edge").over(across).alias("_far"))
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
-    joined = in_day.join(days, [*same, F.col("_day") == F.col("_d")], "left")
-    return joined.withColumn(name, F.coalesce("_near", "_far")).drop("_day", "_own", "_near", "_far", "_d", *(f"_{k}" for k in key))
+    rows = rows.withColumns({"_block": F.to_date(at) if block is None else block, "_own": F.struct(*values)})
+
+    def towards(c: str) -> Column:
+        return F.col(c) if ahead else F.desc(c)
+
+    inner = rows.withColumn("_near", F.lead("_own").over(Window.partitionBy(*key, "_block").orderBy(towards(at))))
+    edges = rows.groupBy(*key, "_block").agg((F.min_by if ahead else F.max_by)("_own", at).alias("_edge"))
+    edges = edges.select(*key, "_block", F.lead("_edge").over(Window.partitionBy(*key).orderBy(towards("_block"))).alias("_far"))
+    return _with_blocks(inner, edges, key).withColumn(name, F.coalesce("_near", "_far")).drop("_block", "_own", "_near", "_far")
+
+
+def with_number(rows: DataFrame, key: Sequence[str], at: str, name: str, block: Column | None = None) -> DataFrame:
+    """Number the rows of every key from 1 by ``at``; the other arguments are those of ``with_neighbour``."""
+    rows = rows.withColumn("_block", F.to_date(at) if block is None else block)
+    inner = rows.withColumn("_near", F.row_number().over(Window.partitionBy(*key, "_block").orderBy(at)))
+    sizes = rows.groupBy(*key, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(*key, "_block", (F.sum("_n").over(Window.partitionBy(*key).orderBy("_block")) - F.col("_n")).alias("_far"))
+    return _with_blocks(inner, sizes, key).withColumn(name, F.col("_near") + F.col("_far")).drop("_block", "_near", "_far")
 
 
 def with_latest(rows: DataFrame, points: DataFrame, key: str, at: str, since: str, values: Sequence[str], name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice import workspace
 from sluice.functions import numbers, text
-from sluice.operators.timeline import with_latest, with_neighbour
+from sluice.operators.timeline import with_latest, with_neighbour, with_number
 from sluice.plans import station_reports, stations
 from sluice.sources import schemas, sinks, station_feed, tables
 
@@ -158,11 +158,7 @@ def offline_periods(payloads: DataFrame, offline_after: int = 3600) -> DataFrame
     """
     decoded = workspace.staged(station_feed.decode_documents(payloads).where("reason IS NULL").drop("body"), "accepted_documents")
     snapshots = decoded.select("system_id", "snapshot_ts").distinct()
-    in_day = Window.partitionBy("system_id", F.to_date("snapshot_ts")).orderBy("snapshot_ts")
-    per_day = snapshots.groupBy("system_id", F.to_date("snapshot_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    earlier = per_day.select("system_id", "day", (F.sum("n").over(Window.partitionBy("system_id").orderBy("day")) - F.col("n")).alias("earlier"))
-    numbered = snapshots.select("system_id", "snapshot_ts", F.to_date("snapshot_ts").alias("day"), F.row_number().over(in_day).alias("number")).join(
-        earlier, ["system_id", "day"]).select("system_id", "snapshot_ts", (F.col("number") + F.col("earlier")).alias("number"))
+    numbered = with_number(snapshots, ["system_id"], "snapshot_ts", "number")
     numbered = workspace.staged(with_neighbour(numbered, ["system_id"], "snapshot_ts", ["snapshot_ts"], "before", ahead=False), "snapshots")
 
     # A report is the latest from the first snapshot that has it, unless a newer one was there before.

@@ -32,19 +32,21 @@ def _unquote_expr(field: Column) -> Column:
     return F.when(field.rlike('^"[\\s\\S]*"\\z'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def header_names(body: Column) -> Column:
+    """The column names in the first line of a file."""
+    first = F.regexp_extract(body, "^([^\\r\\n]*)", 1)
+    # Header names hold no commas: drop quotes and white space around every
+    # comma and at both ends, then split.
+    edge = f"[{_CLASS}\"]*"
+    return F.split(F.regexp_replace(F.regexp_replace(first, f"{edge},{edge}", ","), f"^{edge}|{edge}$", ""), ",")
+
+
 def split_lines(files: DataFrame, keep: Sequence[str] = ("file_name", "landed_at")) -> DataFrame:
     """One row per line of every body: ``keep`` columns, the header fields,
     line_no (1-based; the header is line 1) and the raw line."""
-    first = F.regexp_extract(F.col("body"), "^([^\\r\\n]*)", 1)
-    # Header names hold no commas: drop quotes and white space around every
-    # comma and at both ends, then split. Plain expressions only, so the
-    # header is computed once per file next to the line explode.
-    edge = f"[{_CLASS}\"]*"
-    names = F.regexp_replace(F.regexp_replace(first, f"{edge},{edge}", ","), f"^{edge}|{edge}$", "")
-    header = F.split(names, ",")
     # The header is computed below the explode, so the exploded lines carry
     # only the small header array, never a copy of the whole body.
-    with_header = files.select(*keep, header.alias("_header"), "body")
+    with_header = files.select(*keep, header_names(F.col("body")).alias("_header"), "body")
     return with_header.select(
         *keep, "_header", F.posexplode(F.split(F.col("body"), LINE_BREAK)).alias("_pos", "line")
     ).select(*keep, "_header", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
@@ -54,8 +56,8 @@ def scan_bodies(files: DataFrame, columns: Sequence[str] = schemas.TXN_COLUMNS,
                 keep: Sequence[str] = ("file_name", "landed_at")) -> DataFrame:
     """All data lines with their field count and the named fields as text.
 
-    Adds ``_fields`` (the number of fields on the line) so callers can split
-    accepted lines from those with too many fields. Blank lines are skipped.
+    Adds ``_fields`` and ``_named`` (the numbers of fields on the line and in
+    the header) so callers can split accepted lines from those with too many fields. Blank lines are skipped.
     Header names are matched after trimming, so columns may come in any
     order; a field missing at the end of a short line is NULL, and so is a
     field that is empty or a null token.
@@ -71,12 +73,12 @@ def scan_bodies(files: DataFrame, columns: Sequence[str] = schemas.TXN_COLUMNS,
         idx = F.array_position(F.col("_header"), F.lit(c)) - 1
         value = _unquote_expr(F.get(F.col("_parts"), idx.cast("int")))
         cols[c] = text.null_token(value)
-    return data.select(*keep, "line_no", "line", F.size("_parts").alias("_fields"),
+    return data.select(*keep, "line_no", "line", F.size("_parts").alias("_fields"), F.size("_header").alias("_named"),
                        *[v.alias(c) for c, v in cols.items()])
 
 
 def accepted_lines(scanned: DataFrame, max_fields: int = len(schemas.TXN_COLUMNS)) -> DataFrame:
-    return scanned.where(F.col("_fields") <= max_fields).drop("_fields", "line")
+    return scanned.where(F.col("_fields") <= max_fields).drop("_fields", "_named", "line")
 
 
 def overlong_lines(scanned: DataFrame, max_fields: int = len(schemas.TXN_COLUMNS)) -> DataFrame:
