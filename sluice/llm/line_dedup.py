@@ -75,7 +75,7 @@ def _with_text(chosen: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def variants(chosen: DataFrame) -> DataFrame:
-    """(key, hash, whole): each line of (hash, text) itself, and with every single word left out."""
+    """(key, hash): each line of (hash, text) itself, with its hash as key, and with every single word left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
@@ -87,10 +87,9 @@ def variants(chosen: DataFrame) -> DataFrame:
             shorter = words.hashes_without(at[:-1][line], at[1:][line], out)
             replaced = (shorter ^ _REPLACED) + (out - at[:-1][line]).astype(_U) * _REPLACED
             keys = np.concatenate([words.hashes(at[:-1], at[1:]), shorter, replaced])
-            whole = np.arange(len(keys)) < len(own)
-            yield pa.record_batch([_signed(keys), pa.array(np.concatenate([own, own[line], own[line]])), pa.array(whole)], ["key", "hash", "whole"])
+            yield pa.record_batch([_signed(keys), pa.array(np.concatenate([own, own[line], own[line]]))], ["key", "hash"])
 
-    return chosen.mapInArrow(run, "key long, hash long, whole boolean")
+    return chosen.mapInArrow(run, "key long, hash long")
 
 
 def one_edit_apart(a: list[str], b: list[str]) -> bool:
@@ -120,13 +119,13 @@ def edited_links(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     of each other, so linking them to the smallest loses none.
     """
     halves = distinct.where(F.col("n_words") >= MIN_WORDS_EDITED).select(
-        F.explode(F.array_distinct(F.array("front", "back", "front_long", "back_long"))).alias("half"), "hash", "first")
+        F.explode(F.array_distinct(F.array("front", "back", "front_long", "back_long"))).alias("half"), "hash")
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("half")
-    chosen = halves.join(shared, "half", "left_semi").select("hash", "first.doc_id", "first.line").distinct()
+    chosen = distinct.join(halves.join(shared, "half", "left_semi").select("hash").distinct(), "hash").select("hash", "first.doc_id", "first.line")
     texts = staged(_with_text(chosen, docs), "lines_sharing_a_half")
     keyed = variants(texts)
     centres = keyed.groupBy("key").agg(
-        F.min("hash").alias("low"), F.max("hash").alias("high"), F.max(F.when(F.col("whole"), F.col("hash"))).alias("whole_line")
+        F.min("hash").alias("low"), F.max("hash").alias("high"), F.max(F.when(F.col("key") == F.col("hash"), F.col("hash"))).alias("whole_line")
     ).where("low <> high").select("key", F.coalesce("whole_line", "low").alias("b"))
     links = keyed.join(centres, "key").select(F.col("hash").alias("a"), "b").where("a <> b").distinct()
     return _verified(links, texts)
