@@ -10,7 +10,7 @@ Texts that agree in all slots of a band share a bucket. In a bucket every text
 is paired with one centre only, and pairs are confirmed on the full sets. That
 finds most groups at once. Where a centre turned out not to be similar to all,
 its texts meet again in many narrower buckets, each with a random centre and one
-from the middle of the group, and pairs that are not yet connected are confirmed
+from the middle of its group, and pairs that are not yet connected are confirmed
 in the same way. So pairs grow with the
 number of texts, not with the square of a group.
 """
@@ -85,7 +85,7 @@ def described(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def buckets(signed: DataFrame, shape: tuple[int, int]) -> DataFrame:
-    """(bucket, doc_id): one row for each band of each signature."""
+    """(bucket, doc_id, crowd): one row for each band of each signature."""
     bands, size = shape
     slots = np.stack([np.random.default_rng([size, band]).permutation(SLOTS)[:size] for band in range(bands)])
     seeds = mixed(np.arange(1, bands + 1, dtype=_U))
@@ -98,10 +98,10 @@ def buckets(signed: DataFrame, shape: tuple[int, int]) -> DataFrame:
                 keys = np.tile(seeds, (len(codes), 1))
                 for k in range(size):
                     keys = mixed(keys * _U(0x100000001B3) + codes[:, slots[:, k]])
-                yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(part.column("doc_id").to_numpy(), bands))],
-                                      ["bucket", "doc_id"])
+                own = (pa.array(np.repeat(part.column(c).to_numpy(), bands)) for c in ("doc_id", "crowd"))
+                yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), *own], ["bucket", "doc_id", "crowd"])
 
-    return signed.select("doc_id", "signature").mapInArrow(run, "bucket long, doc_id long")
+    return signed.select("doc_id", "signature", "crowd").mapInArrow(run, "bucket long, doc_id long, crowd long")
 
 
 def stars(dealt: DataFrame, *orders: Column) -> DataFrame:
@@ -112,10 +112,11 @@ def stars(dealt: DataFrame, *orders: Column) -> DataFrame:
     return dealt.join(centres, "bucket").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
 
 
-def with_crowd(dealt: DataFrame) -> DataFrame:
-    """Add how many texts stand in all buckets of each text; it is largest in the middle of a group."""
-    sizes = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return dealt.join(dealt.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("n").alias("crowd")), "doc_id")
+def with_crowd(signed: DataFrame) -> DataFrame:
+    """Set how many texts stand in all wide buckets of each text; it is largest in the middle of a group."""
+    dealt = buckets(signed, WIDE)
+    sizes = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    return signed.drop("crowd").join(dealt.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("n").alias("crowd")), "doc_id")
 
 
 def full_sets(docs: DataFrame, named: DataFrame, shingle_words: int) -> DataFrame:
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = staged(described(docs, shingle_words), "minhash_sets")
     copies = found.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     signed = staged(found.join(copies, "content").where("doc_id = first").select(
-        "doc_id", "n_shingles", "signature", "content").distinct(), "minhash_texts")
+        "doc_id", "n_shingles", "signature", F.lit(0).cast("long").alias("crowd")).distinct(), "minhash_texts")
 
     pairs = staged(stars(buckets(signed, WIDE), F.xxhash64("doc_id")), "minhash_stars")
     # Whole texts are dealt out once, and only those that share a bucket.
@@ -185,8 +186,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Texts around a centre that is not connected with all of them.
     open_centres = _between_groups(pairs, groups).select("b").distinct()
     unsettled = _members(pairs.join(open_centres, "b"))
-    dealt = with_crowd(staged(buckets(signed.join(unsettled, "doc_id", "left_semi"), NARROW), "minhash_buckets"))
-    narrow = stars(dealt, F.xxhash64("doc_id", "bucket"), -F.col("crowd"))
+    # Few different orders for all buckets, so that a large group has few centres.
+    crowded = staged(with_crowd(signed.join(unsettled, "doc_id", "left_semi")), "minhash_unsettled")
+    narrow = stars(buckets(crowded, NARROW), F.xxhash64("doc_id", F.pmod("bucket", F.lit(4))), -F.col("crowd"))
     more = confirmed(_between_groups(narrow, groups), signed, sets, percent)
 
     same = found.join(copies.where("first < last"), "content").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
