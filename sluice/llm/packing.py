@@ -190,4 +190,5 @@ def packed(docs: DataFrame, ranks_path: str, with_ids: bool = False) -> DataFram
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed, with the tokenizer file in the folder TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pieces.withColumn("length", F.col("length").cast("long"))
