@@ -124,6 +124,26 @@ def test_similar_paragraphs_are_all_joined(spark):
     assert len(near) > 20 and roots([(place[x.a], place[x.b]) for x in links]) == roots(near)
 
 
+def test_edited_paragraphs_are_removed_whole(spark):
+    # Every second document repeats the paragraph before it with one or two words changed.
+    rng, rows, edited = random.Random(8), [], {}
+    for i in range(0, 600, 2):
+        words = prose(20_000 + i, rng.randint(60, 110)).split()
+        other = list(words)
+        for at in rng.sample(range(len(words)), 1 if len(words) < 100 else 2):
+            other[at] = "changed"
+        rows += [(i, f"{prose(30_000 + i, 30)}\n{' '.join(words)}"), (i + 1, f"{' '.join(other)}\n{prose(40_000 + i, 30)}")]
+        shingles = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (words, other)]
+        if len(shingles[0] & shingles[1]) >= 0.8 * len(shingles[0] | shingles[1]):
+            edited[i + 1] = len(" ".join(other).encode())
+    found = {(r.doc_id, r.start, r.stop): r for r in substring_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    whole = [i for i, size in edited.items() if (i, 0, size) in found and found[i, 0, size].kept_doc_ids == [i - 1]]
+    assert len(edited) > 250 and len(whole) >= 0.98 * len(edited)
+    texts = dict(rows)
+    assert all(found[i, 0, edited[i]].n_words == len(texts[i].split("\n")[0].split()) for i in whole)
+    assert all(r.doc_id % 2 for r in found.values())
+
+
 def test_passages_in_short_lines(spark):
     words = prose(90, 60).split()
     verse = "\n".join(" ".join(words[i:i + 4]) for i in range(0, 60, 4))
