@@ -25,18 +25,22 @@ from pyspark.sql import functions as F
 from sluice.workspace import staged
 
 SEQUENCE_TOKENS, END_ID = 1024, 2
+END_OF_TEXT = "<|endoftext|>"
 
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_bpe(path: str):
-    """The tokenizer of a file of ranks: a token in base 64 and its id on every line."""
+    """The tokenizer of a file of ranks: a token in base 64 and its id on every line.
+
+    END_OF_TEXT is a token of its own, with the id behind those of the file.
+    """
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut_lengths(tokens: int, most: int = SEQUENCE_TOKENS) -> list[int]:
@@ -60,7 +64,7 @@ def pieces(docs: DataFrame, ranks_path: str, with_ids: bool = False) -> DataFram
         for batch in batches:
             rows = []
             for doc, text in zip(*(batch.column(c) for c in ("doc_id", "text")), strict=True):
-                doc, ids = doc.as_py(), np.array([*encoder.encode_ordinary(text.as_py() or ""), END_ID], "<u4")
+                doc, ids = doc.as_py(), np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
                 start = 0
                 for k, length in enumerate(cut_lengths(len(ids))):
                     own = ids[start:start + length].tobytes()

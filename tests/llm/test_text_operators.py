@@ -172,7 +172,8 @@ def test_tokenizer_files_agree(texts, folder):
 
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     ranks = packing.byte_bpe(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    assert all(plain.encode(t, add_special_tokens=False).ids == ranks.encode_ordinary(t) for t in texts if t)
+    texts = [*filter(None, texts), "one <|endoftext|> two<|endoftext|>", "<|endoftext"]
+    assert all(plain.encode(t, add_special_tokens=False).ids == ranks.encode(t, allowed_special="all") for t in texts)
 
 
 def test_suffix_tree_scores(docs, texts, empty):
