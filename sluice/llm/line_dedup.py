@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.row_keys import ROW, by_row, with_row_keys
 from sluice.llm.text_arrays import Spans, Texts, slices
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
@@ -61,15 +62,19 @@ def lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_text(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """(hash, text) for rows (doc_id, line, hash)."""
+    """(hash, text) for rows (doc_id, line)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(x["hash"], text[x["line"]]) for own, text in zip(
-                batch.column("chosen").to_pylist(), ((t or "").split("\n") for t in batch.column("text").to_pylist()), strict=True) for x in own]
-            yield pa.record_batch([pa.array([h for h, _ in found], pa.int64()), pa.array([t for _, t in found], pa.string())], ["hash", "text"])
+            # Texts with the same doc_id may have fewer lines or other ones, so hashes are taken from the lines found.
+            found = pa.array([text[i] for own, text in zip(
+                batch.column("chosen").to_pylist(), ((t or "").split("\n") for t in batch.column("text").to_pylist()), strict=True)
+                for i in own if i < len(text)], pa.string())
+            texts = Texts.of(found)
+            at = texts.word_offsets
+            yield pa.record_batch([_signed(Spans(texts.word_hashes).hashes(at[:-1], at[1:])), found], ["hash", "text"])
 
-    by_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("line", "hash")).alias("chosen"))
+    by_doc = chosen.groupBy("doc_id").agg(F.collect_list("line").alias("chosen"))
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.join(by_doc, "doc_id").select("chosen", "text").mapInArrow(run, "hash long, text string").dropDuplicates(["hash"])
 
@@ -121,7 +126,7 @@ def edited_links(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     halves = distinct.where(F.col("n_words") >= MIN_WORDS_EDITED).select(
         F.explode(F.array_distinct(F.array("front", "back", "front_long", "back_long"))).alias("half"), "hash")
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("half")
-    chosen = distinct.join(halves.join(shared, "half", "left_semi").select("hash").distinct(), "hash").select("hash", "first.doc_id", "first.line")
+    chosen = distinct.join(halves.join(shared, "half", "left_semi").select("hash").distinct(), "hash").select("first.doc_id", "first.line")
     texts = staged(_with_text(chosen, docs), "lines_sharing_a_half")
     keyed = variants(texts)
     centres = keyed.groupBy("key").agg(
@@ -154,9 +159,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the repeated lines; a document that loses all its words goes."""
+    """``docs`` without the repeated lines; a document that loses all its words goes.
+
+    Every row counts as a document of its own, also if its doc_id is NULL or not the only one.
+    """
     schema = docs.schema
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    docs = with_row_keys(docs)
+    gone = repeated_lines(by_row(docs)).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +179,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in schema.names]
             yield pa.record_batch(columns, schema.names).filter(pa.array(keep, pa.bool_()))
 
-    joined = docs.join(gone.select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_gone")), F.col("doc_id") == F.col("_doc"), "left")
-    return joined.drop("_doc").mapInArrow(cut, schema)
+    joined = docs.join(gone.select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_gone")), F.col(ROW) == F.col("_doc"), "left")
+    return joined.drop("_doc", ROW).mapInArrow(cut, schema)
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.row_keys import ROW, by_row, with_row_keys
 from sluice.llm.text_arrays import Texts, mixed, shingled, slices, sums_between
 from sluice.workspace import staged
 
@@ -229,6 +230,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    rejected = judged(docs, labels).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    """``docs`` without the documents that the rules reject.
+
+    Every row counts as a document of its own, also if its doc_id is NULL or not
+    the only one; a label holds for all rows with its doc_id.
+    """
+    docs = with_row_keys(docs)
+    named = docs.select("doc_id", F.col(ROW)).join(labels.select("doc_id", "quality"), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    rejected = judged(by_row(docs), named).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, F.col(ROW) == F.col("_rejected"), "left_anti").drop(ROW)

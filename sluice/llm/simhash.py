@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.row_keys import ROW, by_row, with_row_keys
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
 
@@ -197,9 +198,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the document of the smallest doc_id from each group of near duplicates."""
-    others = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others.distinct(), F.col("doc_id") == F.col("_other"), "left_anti")
+    """``docs`` with only the document of the smallest doc_id from each group of near duplicates.
+
+    Every row counts as a document of its own, also if its doc_id is NULL or not the only one.
+    """
+    docs = with_row_keys(docs)
+    others = near_duplicates(by_row(docs), shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
+    return docs.join(others.distinct(), F.col(ROW) == F.col("_other"), "left_anti").drop(ROW)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.minhash import near_duplicates
+from sluice.llm.row_keys import ROW, by_row, with_row_keys
 from sluice.llm.text_arrays import Spans, Texts, mixed, shingled, slices
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
@@ -233,8 +234,12 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with shared passages cut from all but the earliest document; one that loses all its words goes."""
+    """``docs`` with shared passages cut from all but the earliest document; one that loses all its words goes.
+
+    Every row counts as a document of its own, also if its doc_id is NULL or not the only one.
+    """
     schema = docs.schema
+    docs = with_row_keys(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,8 +256,8 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in schema.names]
             yield pa.record_batch(columns, schema.names).filter(pa.array(keep, pa.bool_()))
 
-    gone = shared_passages(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc").mapInArrow(cut, schema)
+    gone = shared_passages(by_row(docs)).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
+    return docs.join(gone, F.col(ROW) == F.col("_doc"), "left").drop("_doc", ROW).mapInArrow(cut, schema)
 
 
 def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
