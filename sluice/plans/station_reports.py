@@ -274,8 +274,12 @@ def _window_cover(lo: Column, hi: Column) -> Column:
     full_hi = F.floor((hi + 1) / DAY) - 1     # last whole day inside
     has_full = full_lo <= full_hi
     day_keys = F.when(has_full, F.transform(F.sequence(full_lo, full_hi), lambda d: F.struct(F.lit("d").alias("res"), d.alias("b"))))
-    all_hours = F.transform(F.sequence(first_h, last_h), lambda h: F.struct(F.lit("h").alias("res"), h.alias("b")))
-    edge_hours = F.filter(all_hours, lambda k: ~has_full | (k["b"] < full_lo * 24) | (k["b"] >= (full_hi + 1) * 24))
+
+    def hours(first: Column, last: Column) -> Column:
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+    edges = F.when(has_full, F.concat(hours(first_h, full_lo * 24 - 1), hours((full_hi + 1) * 24, last_h))).otherwise(hours(first_h, last_h))
+    edge_hours = F.transform(edges, lambda h: F.struct(F.lit("h").alias("res"), h.alias("b")))
     return F.when(hi > lo, F.concat(F.coalesce(day_keys, F.array()), edge_hours)).otherwise(F.array())
 
 
@@ -302,22 +306,22 @@ def late_payloads(payloads: DataFrame) -> DataFrame:
     docs = docs.withColumn("_r", recv).withColumnRenamed("last_updated", "_u")
 
     # Kind one: snapshot inside the document's delay window.
-    left = docs.select("object_key", "system_id", "_u", "_r",
+    left = docs.select("object_key", "system_id", "received_at", "_u", "_r",
                        F.explode(_window_cover(F.col("_u"), F.col("_r"))).alias("_k"))
     index = docs.select(
-        F.col("system_id").alias("_s2"), F.col("_u").alias("_u2"), F.col("_r").alias("_r2"),
+        F.col("system_id").alias("_s2"), F.col("_u").alias("_u2"), F.col("received_at").alias("_landed2"),
         F.explode(F.array(F.struct(F.lit("h").alias("res"), F.floor(F.col("_u") / HOUR).alias("b")),
                           F.struct(F.lit("d").alias("res"), F.floor(F.col("_u") / DAY).alias("b")))).alias("_k2"))
     inside = left.join(index, (F.col("system_id") == F.col("_s2")) & (F.col("_k") == F.col("_k2"))).where(
-        (F.col("_u2") > F.col("_u")) & (F.col("_u2") <= F.col("_r")) & (F.col("_r2") < F.col("_r")))
+        (F.col("_u2") > F.col("_u")) & (F.col("_u2") <= F.col("_r")) & (F.col("_landed2") < F.col("received_at")))
 
     # Kind two: snapshot clock ahead of its landing, beyond the document's landing.
     ahead = docs.where(F.col("_u") > F.col("_r")).select(
-        F.col("system_id").alias("_s2"), F.col("_u").alias("_u2"), F.col("_r").alias("_r2"),
+        F.col("system_id").alias("_s2"), F.col("_u").alias("_u2"), F.col("received_at").alias("_landed2"),
         F.explode(F.sequence(F.floor(F.col("_r") / DAY), F.floor(F.col("_u") / DAY))).alias("_day"))
-    probe = docs.select("object_key", "system_id", "_u", "_r", F.floor(F.col("_r") / DAY).alias("_day"))
+    probe = docs.select("object_key", "system_id", "received_at", "_u", "_r", F.floor(F.col("_r") / DAY).alias("_day"))
     beyond = probe.join(ahead, (F.col("system_id") == F.col("_s2")) & (probe["_day"] == ahead["_day"])).where(
-        (F.col("_u2") > F.col("_r")) & (F.col("_u2") > F.col("_u")) & (F.col("_r2") < F.col("_r")))
+        (F.col("_u2") > F.col("_r")) & (F.col("_u2") > F.col("_u")) & (F.col("_landed2") < F.col("received_at")))
 
     pairs = inside.select("object_key").unionByName(beyond.select("object_key"))
     counts = pairs.groupBy("object_key").agg(F.count(F.lit(1)).alias("newer_before"))

@@ -280,3 +280,17 @@ def test_late_documents_match_brute_force_with_long_delays_and_clocks_ahead(spar
         if n:
             want[k] = (n, int((r - datetime(1970, 1, 1)).total_seconds()) - u)
     assert got == want and len(want) > 50
+
+
+def test_late_documents_within_one_second_and_from_an_old_clock(spark):
+    from datetime import datetime
+
+    from sluice.sources import schemas
+
+    # Made-up feed: a newer snapshot lands 0.6 s before an older one, and one document dates itself to the year 68.
+    at = int((datetime(2024, 3, 4, 10) - datetime(1970, 1, 1)).total_seconds())
+    old = int((datetime(68, 1, 1) - datetime(1970, 1, 1)).total_seconds())
+    rows = [(key, "s1", datetime(2024, 3, 4, 10, 30, 0, micros), f'{{"last_updated": {u}, "data": {{"stations": [{{"station_id": "1"}}]}}}}')
+            for key, micros, u in (("newer", 200_000, at + 600), ("older", 800_000, at), ("ancient", 900_000, old))]
+    got = {r.object_key: r.newer_before for r in R.late_payloads(spark.createDataFrame(rows, schemas.STATION_PAYLOADS)).collect()}
+    assert got == {"older": 1, "ancient": 2}
