@@ -192,7 +192,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     more = confirmed(_between_groups(narrow, groups), signed, sets, percent)
 
     same = found.join(copies.where("first < last"), "content").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    named = connected_components(links.unionByName(more).unionByName(same)).withColumnRenamed("node", "doc_id")
+    # Components read their edges several times; without this, each time would compare the sets again.
+    edges = staged(links.unionByName(more).unionByName(same), "minhash_edges")
+    named = connected_components(edges).withColumnRenamed("node", "doc_id")
     return found.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
