@@ -1,10 +1,14 @@
 """Score texts with a probabilistic suffix tree over letters.
 
-The tree holds the contexts of up to DEPTH bytes that are frequent enough and
-whose next-letter distribution differs from that of the next shorter context.
-Distributions are smoothed with those of the shorter context. For scoring, the
-tree becomes an automaton whose state is the longest context in the tree that
-ends at the current letter, so each letter costs one step.
+The tree holds the contexts of up to DEPTH bytes whose next-letter distribution
+differs from that of the next shorter context. Distributions are smoothed with
+those of the shorter context, and each letter is scored by the longest context
+in the tree that ends before it.
+
+The tree is a table: the chance of each letter after each DEPTH letters that
+occur, whatever context that chance stems from. It grows with the texts, so no
+task holds all of it. Texts are dealt into chunks, and each chunk gets the rows
+for its own letters by a join.
 
 A text counts as its words in lower case with one space between them, then an
 end mark, so its score is comparable with one over word tokens. Such a word
@@ -15,26 +19,27 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.workspace import staged
 
 DEPTH = 5
-#: A context needs this share of all letters, so each length has at most 1 / MIN_SHARE contexts.
-MIN_SHARE = 3e-6
 #: Least log-likelihood ratio (nats) by which a context must improve on the next shorter one.
 MIN_GAIN = 20.0
 #: Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 300_000
 
 END = b"\n"
-_BATCH_BYTES, _LANE = 4 << 20, 256
+_BATCH_BYTES = 4 << 20
+#: Letters that are scored together. More make fewer rows to join, as most letter groups repeat.
+CHUNK_BYTES = 32 << 20
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -117,99 +122,64 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class SuffixTree:
-    """Retained contexts as an automaton: by state (a row) and letter, the next
-    state (its first cell) and the log10 probability. ``letters`` maps bytes to columns."""
-
-    letters: np.ndarray
-    next: np.ndarray
-    chance: np.ndarray
-
-    @staticmethod
-    def of(depth: np.ndarray, context: np.ndarray, letter: np.ndarray, n: np.ndarray) -> SuffixTree:
-        """From counts of each letter after each context; a context's lowest byte is its last letter."""
-        seen = np.unique(letter)
-        letters = np.full(256, len(seen), np.int32)
-        letters[seen] = np.arange(len(seen))
-        width = len(seen) + 1
-        code = (depth.astype(np.int64) << 48) | context
-        states, row = np.unique(code, return_inverse=True)
-        counts = np.zeros((len(states), width), np.float32)
-        counts[row, letters[letter]] = n
-        level, own = states >> 48, states & ((1 << 48) - 1)
-
-        def find(k: np.ndarray, ctx: np.ndarray) -> np.ndarray:
-            wanted = (k << 48) | ctx
-            at = np.minimum(np.searchsorted(states, wanted), len(states) - 1)
-            return np.where(states[at] == wanted, at, -1)
-
-        shorter = np.where(level > 0, find(level - 1, own & ((np.int64(1) << (8 * np.maximum(level - 1, 0))) - 1)), 0)
-        before = np.where(level > 0, find(level - 1, own >> 8), 0)
-        chance = np.zeros_like(counts)
-        gain = np.zeros(len(states))
-        total = counts.sum(axis=1, dtype=np.float64)
-        for k in range(int(level.max()) + 1 if len(states) else 0):
-            at = np.flatnonzero(level == k)
-            c, t = counts[at], total[at][:, None]
-            if not k:
-                # Bytes never seen in training share the last column.
-                chance[at] = (c + 0.5) / (t + 128.0)
-                gain[at] = np.inf
-                continue
-            base = chance[shorter[at]]
-            gain[at] = (c * np.log(np.maximum(c, 1e-9) / t / base)).sum(axis=1)
-            kinds = (c > 0).sum(axis=1)[:, None]
-            chance[at] = np.where((gain[at] >= MIN_GAIN)[:, None], (c + kinds * base) / (t + kinds), base)
-        # The automaton also needs the contexts that lead to a retained one.
-        keep = gain >= MIN_GAIN
-        for k in range(int(level.max(initial=0)), 0, -1):
-            at = np.flatnonzero(keep & (level == k))
-            for link in (shorter[at], before[at]):
-                keep[link[link >= 0]] = True
-        number = np.cumsum(keep) - 1
-        follow = np.zeros((int(keep.sum()), width), np.int32)
-        for k in range(int(level.max(initial=0)) + 1):
-            at = np.flatnonzero(keep & (level == k))
-            if k:
-                follow[number[at]] = follow[number[shorter[at]]]
-            longer = np.flatnonzero(keep & (level == k + 1) & (before >= 0))
-            follow[number[before[longer]], letters[own[longer] & 255]] = number[longer]
-        return SuffixTree(letters, follow * np.int32(width), np.log10(chance[keep], dtype=np.float32))
-
-    def scores(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 probability of each text of an array from ``_chunks``.
-
-        The array is read in many lanes at once; as no context is longer than
-        DEPTH, a lane that starts DEPTH letters early is in the right state.
-        """
-        lanes = -(-len(data) // _LANE)
-        padded = np.full(lanes * _LANE + DEPTH, END[0], np.uint8)
-        padded[DEPTH:DEPTH + len(data)] = data
-        letters = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, _LANE + DEPTH)[::_LANE].T)
-        following, chance = self.next.ravel(), self.chance.ravel()
-        state = np.zeros(lanes, np.int32)
-        out = np.zeros((_LANE, lanes), np.float32)
-        for step, letter in enumerate(letters):
-            state = state + self.letters[letter]
-            if step >= DEPTH:
-                out[step - DEPTH] = chance[state]
-            state = following[state]
-        total = np.append(0.0, np.cumsum(out.T.ravel()[:len(data)], dtype=np.float64))
-        return total[at[1:]] - total[at[:-1] + DEPTH]
-
-
-def fit(docs: DataFrame) -> SuffixTree:
-    """Fit on all texts of ``docs``. The driver gets frequent contexts only."""
-    grams = staged(letter_counts(docs), "letter_counts")
-    least = max(1.0, MIN_SHARE * (grams.agg(F.sum("n")).first()[0] or 0))
-    context = F.shiftright("gram", 8)
-    levels = grams.select("n", F.col("gram").bitwiseAND(255).alias("letter"), F.explode(F.array(*(F.struct(
-        F.lit(k).alias("depth"), context.bitwiseAND((1 << (8 * k)) - 1).alias("context")) for k in range(DEPTH + 1)))).alias("at"))
-    after = staged(levels.groupBy("at.depth", "at.context", "letter").agg(F.sum("n").alias("n")), "context_counts")
-    frequent = after.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= least).drop("all")
-    table = after.join(frequent, ["depth", "context"]).select("depth", "context", "letter", "n").toArrow()
-    return SuffixTree.of(*(table.column(c).to_numpy() for c in ("depth", "context", "letter", "n")))
+def letter_chances(counts: DataFrame) -> DataFrame:
+    """(gram, chance): the probability of the last letter of each gram after the others.
+
+    ``counts`` has (gram, n), with n = 0 for grams that only occur in texts to
+    score. Each round lengthens the contexts by one letter. A context that does
+    not improve on the shorter one by MIN_GAIN takes over its chances.
+    """
+    in_context = Window.partitionBy(F.shiftright("gram", 8))
+    chances = None
+    for length in range(DEPTH + 1):
+        level = counts.groupBy(F.col("gram").bitwiseAND((1 << (8 * length + 8)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
+        if chances is None:
+            level = level.withColumn("base", F.lit(1 / 256))
+        else:
+            shorter = chances.select(F.col("gram").alias("ending"), F.col("chance").alias("base"))
+            level = level.withColumn("ending", F.col("gram").bitwiseAND((1 << (8 * length)) - 1)).join(shorter, "ending")
+        # A context has at most 256 next letters, so its window is small.
+        level = level.select(
+            "gram", "n", "base", F.sum("n").over(in_context).alias("total"), F.count_if(F.col("n") > 0).over(in_context).alias("kinds"),
+            F.sum(F.when(F.col("n") > 0, F.col("n") * F.ln(F.col("n") / F.col("base")))).over(in_context).alias("fit"))
+        weight = F.col("kinds") if length else F.lit(128)
+        kept = F.col("fit") - F.col("total") * F.ln("total") >= MIN_GAIN if length else F.lit(True)
+        chances = level.select("gram", F.when(
+            kept, (F.col("n") + weight * F.col("base")) / (F.col("total") + weight)).otherwise(F.col("base")).alias("chance"))
+    return chances
+
+
+def _unpacked(letters: bytes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return _chunks(iter(pa.decompress(letters, size, "zstd", asbytes=True).split(END)))
+
+
+def chunk_grams(chunks: DataFrame) -> DataFrame:
+    """(chunk, gram): the different grams of each chunk."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams = np.unique(np.concatenate([np.unique(_grams(*x)) for x in _unpacked(row["letters"], row["size"])]))
+                yield pa.record_batch([pa.array(np.full(len(grams), row["chunk"])), pa.array(grams)], ["chunk", "gram"])
+
+    return chunks.mapInArrow(run, "chunk long, gram long")
+
+
+def chunk_scores(chunks: DataFrame, chances: DataFrame) -> DataFrame:
+    """(row, score) of all texts of ``chunks``, from the (chunk, gram, chance) of their grams."""
+
+    def run(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        own = chunk.to_pylist()[0]
+        grams, logs = pd.Index(known.column("gram").to_numpy()), np.log10(known.column("chance").to_numpy())
+        scores = [np.zeros(0)]
+        for data, at in _unpacked(own["letters"], own["size"]):
+            # Each text has as many grams as letters, with the end mark.
+            starts = at[:-1] - DEPTH * np.arange(len(at) - 1)
+            scores.append(np.add.reduceat(logs[grams.get_indexer(_grams(data, at))], starts))
+        score = np.concatenate(scores)
+        return pa.table({"row": own["chunk"] + np.arange(len(score)), "score": score})
+
+    return chunks.groupBy("chunk").cogroup(chances.groupBy("chunk")).applyInArrow(run, "row long, score double")
 
 
 def _held_words(counts: DataFrame) -> tuple[int, dict[bytes, int]]:
@@ -246,37 +216,55 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     room = tokens + 0.5 * (kinds + 1)
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast({w: float(np.log10((n + 0.5) / room)) for w, n in words.items()})
-    tables = spark.sparkContext.broadcast(vars(fit(training)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get, tree = known.value.get, SuffixTree(**tables.value)
-        names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"]
+        """A row for each text, and one for each chunk of texts, named by its first row."""
+        get = known.value.get
+        row = chunk = TaskContext.get().partitionId() << 33
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            letters = END.join(held)
+            return pa.RecordBatch.from_pylist([{
+                "chunk": chunk, "size": len(letters), "letters": pa.compress(letters, "zstd", asbytes=True)}], schema)
+
         for batch in batches:
-            per, others = [], []
-
-            def texts() -> Iterator[bytes]:
-                for text in batch.column("text"):
-                    own = normalised(text.as_py())
-                    found = np.fromiter(map(get, [*own, END], repeat(0.0)), float, len(own) + 1)
-                    missing = np.flatnonzero(found == 0.0)
-                    per.append((len(found), len(found) - len(missing), found.sum()))
-                    others.append(list(Counter(own[i] if i < len(own) else END for i in missing).items()))
-                    yield b" ".join(own)
-
-            scores = [s for data, at in _chunks(texts()) for s in tree.scores(data, at)]
-            a, b, c = zip(*per, strict=True) if per else ((), (), ())
-            kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-            rest = pa.array([[{"word": w, "times": n} for w, n in x] for x in others], kind)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c, pa.float64()), pa.array(scores, pa.float64()), rest], names)
-
-    part = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<struct<word binary, times long>>")
-    part = staged(part.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
+            rows = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                own = normalised(text.as_py())
+                found = np.fromiter(map(get, [*own, END], repeat(0.0)), float, len(own) + 1)
+                missing = np.flatnonzero(found == 0.0)
+                others = Counter(own[i] if i < len(own) else END for i in missing)
+                rows.append({"row": row, "doc_id": doc_id, "n_tokens": len(found), "n_known": len(found) - len(missing),
+                             "base_score": found.sum(), "others": [{"word": w, "times": n} for w, n in others.items()]})
+                held.append(b" ".join(own))
+                size += len(held[-1]) + 1
+                row += 1
+                if size >= CHUNK_BYTES:
+                    yield packed()
+                    held, size, chunk = [], 0, row
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        if held:
+            yield packed()
+
+    schema = pa.schema([
+        ("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+        ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))),
+        ("chunk", pa.int64()), ("size", pa.int64()), ("letters", pa.binary())])
+    found = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "row long, doc_id long, n_tokens long, n_known long, base_score double, others array<struct<word binary, times long>>, "
+             "chunk long, size long, letters binary"), "scored_texts")
+    part = found.where("row IS NOT NULL").drop("chunk", "size", "letters")
+    chunks = found.where("chunk IS NOT NULL").select("chunk", "size", "letters")
+    grams = staged(chunk_grams(chunks), "chunk_grams")
+    unseen = grams.select("gram").distinct().withColumn("n", F.lit(0).cast("long"))
+    letters = staged(letter_counts(training).unionByName(unseen).groupBy("gram").agg(F.sum("n").alias("n")), "letter_counts")
+    scores = chunk_scores(chunks, grams.join(letter_chances(letters), "gram"))
     rare = counts.where(F.col("n") < least)
     joined = part.select("row", F.inline("others")).join(rare, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(room))).alias("more"))
-    return part.drop("others").join(joined, "row", "left").select(
+    return part.drop("others").join(scores, "row").join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
 

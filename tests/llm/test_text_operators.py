@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import random
@@ -184,13 +185,37 @@ def test_suffix_tree_scores(docs, texts, empty):
         words = [*(text or "").encode().lower().split(), b"\n"]
         assert (rows[i].n_tokens, rows[i].n_known) == (len(words), len(words))
         assert rows[i].base_score == pytest.approx(sum(np.log10((seen[w] + 0.5) / room) for w in words))
-    tree = suffix_lm.fit(docs)
-    chances = 10.0 ** tree.chance.astype(float)
-    unseen = 256 - (tree.next.shape[1] - 1)
-    assert chances[:, :-1].sum(axis=1) + unseen * chances[:, -1] == pytest.approx(1, abs=1e-4)
     assert suffix_lm.scored(docs, empty).where("score IS NULL").count() == len(texts)
 
 
+def test_suffix_tree_matches_naive_contexts(docs, texts, monkeypatch):
+    """Scores of seen and unseen texts, dealt into several chunks, against contexts counted one by one."""
+    monkeypatch.setattr(suffix_lm, "CHUNK_BYTES", 3000)
+    lead = b"\n" * suffix_lm.DEPTH
+    letters = [lead + b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
+    after = {}
+    for i, text in enumerate(letters):
+        for at in range(suffix_lm.DEPTH, len(text) if i % 2 == 0 else 0):
+            for length in range(suffix_lm.DEPTH + 1):
+                after.setdefault(text[at - length:at], Counter())[text[at]] += 1
+
+    @functools.cache
+    def chance(context: bytes, letter: int) -> float:
+        seen = after.get(context, Counter())
+        if not context:
+            return (seen[letter] + 0.5) / (seen.total() + 128)
+        shorter = chance(context[1:], letter)
+        gain = sum(n * np.log(n / seen.total() / chance(context[1:], x)) for x, n in seen.items())
+        return (seen[letter] + len(seen) * shorter) / (seen.total() + len(seen)) if gain >= suffix_lm.MIN_GAIN else shorter
+
+    assert sum(chance(b"", x) for x in range(256)) == pytest.approx(1)
+    rows = {r.doc_id: r.score for r in suffix_lm.scored(docs, docs.where("doc_id % 2 = 0")).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(letters):
+        expected = sum(np.log10(chance(text[at - suffix_lm.DEPTH:at], text[at])) for at in range(suffix_lm.DEPTH, len(text)))
+        assert rows[i] == pytest.approx(expected, rel=1e-9), i
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 16)).astype(np.float32)
