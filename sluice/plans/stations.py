@@ -143,11 +143,11 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, table_path: str, t
     incoming = spark.read.parquet(incoming_path)
     days = sorted(r["dt"] for r in incoming.select("dt").distinct().collect())
 
-    sinks.publish_partitioned_table(spark, table, table_path, schemas.STATION_STATUS, ["dt"],
-                                    f"{run_dir}/schema")
+    new = sinks.publish_partitioned_table(spark, table, table_path, schemas.STATION_STATUS, ["dt"],
+                                          f"{run_dir}/schema")
     run = IngestRun(table, table_path, days, rejects_path=rejects_path)
     if not days:
-        sinks.partition_sync(spark, table)
+        sinks.partition_sync(spark, table, None if new else "dt")
         return run
 
     stored_touched = (landed_files.partition_scan(spark, table_path, days)
@@ -165,7 +165,7 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, table_path: str, t
         log.info("partition dt=%s: stored=%d + incoming=%d -> merged=%d", dt, s, i, m)
 
     sinks.partition_overwrite(merged, table_path, ["dt"], files_per_day, ORDER_IN_FILE)
-    sinks.partition_sync(spark, table)
+    sinks.partition_sync(spark, table, None if new else "dt", days)
     return run
 
 
@@ -184,13 +184,13 @@ def rebuild_days(spark: SparkSession, payloads: DataFrame, table_path: str, tabl
     rebuilt_path = f"{run_dir}/rebuilt"
     sinks.parquet_overwrite(keep_last_readings(None, incoming), rebuilt_path)
     rebuilt = spark.read.schema(schemas.STATION_STATUS).parquet(rebuilt_path)
-    sinks.publish_partitioned_table(spark, table, table_path, schemas.STATION_STATUS, ["dt"],
-                                    f"{run_dir}/schema")
+    new = sinks.publish_partitioned_table(spark, table, table_path, schemas.STATION_STATUS, ["dt"],
+                                          f"{run_dir}/schema")
     found = sorted(r["dt"] for r in rebuilt.select("dt").distinct().collect())
     sinks.partition_overwrite(rebuilt, table_path, ["dt"], files_per_day, ORDER_IN_FILE)
     vacated = [d for d in days or [] if d not in found and path_exists(spark, f"{table_path}/dt={d}")]
     sinks.empty_partitions(rebuilt, table_path, "dt", vacated)
-    sinks.partition_sync(spark, table)
+    sinks.partition_sync(spark, table, None if new else "dt", [*found, *vacated])
     return IngestRun(table, table_path, found)
 
 

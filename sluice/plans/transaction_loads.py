@@ -13,6 +13,7 @@ from sluice.operators.timeline import with_neighbour, with_number
 from sluice.plans import transaction_jobs as jobs
 from sluice.plans import transactions as T
 from sluice.sources import csv_batches, schemas, sinks, tables
+from sluice.storage import path_exists
 
 log = logging.getLogger("sluice.transactions")
 
@@ -55,14 +56,16 @@ def load_lines(spark: SparkSession, lines: DataFrame, batch: str, table: str, pa
     extra = [c for c in lines.columns if c not in TXN]
     clean = T.clean_transactions(lines, keep=tuple(extra)).select("source", "source_line", *TXN, *(c for c in extra if c in OPTIONAL))
     kind = clean.withColumn("batch", F.lit(batch))
-    sinks.publish_partitioned_table(spark, table, path, kind.schema, ["batch"], f"{run_dir}/schema")
+    created = sinks.publish_partitioned_table(spark, table, path, kind.schema, ["batch"], f"{run_dir}/schema")
     known = spark.table(table).columns
     new = [f for f in clean.schema.fields if f.name not in known]
     if new:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
         log.info("%s gained columns %s", table, [f.name for f in new])
     sinks.partition_overwrite(kind, path, ["batch"])
-    sinks.partition_sync(spark, table)
+    # A batch without rows leaves no folder to register.
+    written = [batch] if path_exists(spark, f"{path}/batch={batch}") else []
+    sinks.partition_sync(spark, table, None if created else "batch", written)
 
 
 # Every version of a transaction.

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from sluice.operators.cleaning import normalize_headers
 from sluice.sources import schemas
+from sluice.storage import path_exists
 
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -66,7 +67,11 @@ def partition_scan(spark: SparkSession, path: str, days: list[str], schema: T.St
                    column: str = "dt") -> DataFrame:
     """The stored rows of the given days of a partitioned table; a missing day is empty.
 
-    The filter is on the partition column, so only those folders are listed
-    and read.
+    Only the folders of those days are listed and read, however many others
+    the table has.
     """
-    return spark.read.schema(schema).parquet(path).where(F.col(column).isin(list(days)))
+    folders = [f"{path}/{column}={day}" for day in sorted(set(days))]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -77,19 +77,32 @@ def publish_table(spark: SparkSession, name: str, path: str, schema: T.StructTyp
 
 
 def publish_partitioned_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
-                              by: Sequence[str], schema_location: str | None = None) -> None:
-    """Create the partitioned external table once; a second call changes nothing."""
+                              by: Sequence[str], schema_location: str | None = None) -> bool:
+    """Create the partitioned external table once; a second call changes nothing.
+
+    Returns whether the table is new, so that none of its partitions are registered yet.
+    """
     ensure_schema(spark, name, schema_location)
+    new = not spark.catalog.tableExists(name)
     cols = _ddl(schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'"
     )
+    return new
 
 
-def partition_sync(spark: SparkSession, name: str) -> None:
-    """Register partitions written since the last sync; none are removed."""
-    spark.catalog.recoverPartitions(name)
+def partition_sync(spark: SparkSession, name: str, column: str | None = None, values: Sequence[str] = ()) -> None:
+    """Register partitions written since the last sync; none are removed.
+
+    With ``column``, only its partitions ``values`` are registered. Without, the
+    table's whole folder is listed, which takes longer the more partitions it has.
+    """
+    if column is None:
+        spark.catalog.recoverPartitions(name)
+    elif values:
+        added = " ".join(f"PARTITION (`{column}` = '{value}')" for value in values)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
     spark.catalog.refreshTable(name)
 
 

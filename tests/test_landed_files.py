@@ -45,7 +45,7 @@ def test_landed_documents_decode_like_table_rows(spark):
     assert (r.station_id, r.num_bikes_available, r.dt) == ("5", 3, "2024-01-01")
 
 
-def test_partition_scan_prunes_days(spark):
+def test_partition_scan_lists_only_its_days(spark):
     folder = tempfile.mkdtemp(prefix="days-")
     rows = spark.createDataFrame([("1", "2024-01-01"), ("2", "2024-01-02")], "station_id string, dt string")
     rows.write.partitionBy("dt").parquet(f"{folder}/t")
@@ -55,7 +55,33 @@ def test_partition_scan_prunes_days(spark):
     scan = landed_files.partition_scan(spark, f"{folder}/t", ["2024-01-02", "2024-01-09"], schema)
     assert [r.station_id for r in scan.collect()] == ["2"]
     plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [dt#" in plan and "2024-01-02" in plan
+    assert "(1 paths)" in plan and "dt=2024-01-02" in plan
+    assert landed_files.partition_scan(spark, f"{folder}/t", ["2024-01-09"], schema).isEmpty()
+
+
+def test_partition_sync_registers_only_the_named_partitions(spark):
+    from sluice.sources import sinks
+
+    folder = tempfile.mkdtemp(prefix="sync-")
+    table = f"sync_{os.path.basename(folder).split('-')[-1]}.days".lower()
+    rows = spark.range(3).select("id", F.concat(F.lit("2024-01-0"), F.col("id") + 1).alias("dt"))
+
+    def registered():
+        return {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def publish():
+        return sinks.publish_partitioned_table(spark, table, f"{folder}/t", rows.schema, ["dt"], f"{folder}/db")
+
+    sinks.partition_overwrite(rows.where("id = 0"), f"{folder}/t", ["dt"])
+    assert publish()
+    sinks.partition_sync(spark, table)
+    assert registered() == {"dt=2024-01-01"}
+    sinks.partition_overwrite(rows.where("id > 0"), f"{folder}/t", ["dt"])
+    assert not publish()
+    for _ in range(2):
+        sinks.partition_sync(spark, table, "dt", ["2024-01-02"])
+    assert registered() == {"dt=2024-01-01", "dt=2024-01-02"}
+    assert spark.table(table).count() == 2
 
 
 def test_large_partitions_are_split_over_files(spark):
