@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sluice import workspace
 from sluice.functions import dates, numbers, text
-from sluice.operators import cleaning, drift, graph, profiling, quality, stats
+from sluice.operators import cleaning, drift, graph, imputation, profiling, quality, stats
 from sluice.operators.dedup import keep_last_by_struct
+from sluice.operators.projection import evaluate_once
 from sluice.plans import transactions as T
 from sluice.sources import csv_batches, schemas, sinks, tables
 
@@ -89,6 +90,31 @@ def current_by_id(all_versions: DataFrame) -> DataFrame:
     return latest.select(*CURRENT)
 
 
+def before_and_after(raw: DataFrame, accepted_csv: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``current_by_id`` of the raw lines alone, and of the raw and landed lines together.
+
+    Which line of an id is its last does not depend on the repair of names and
+    company ids, the only step in which the two differ. So one shuffle of the
+    lines finds both states; they are written once and repaired when read.
+    """
+    lines = T.prepared_lines(versions(raw, accepted_csv))
+    counted = lines.where("name IS NOT NULL AND company_id IS NOT NULL").groupBy("name", "company_id")
+    pairs = workspace.staged(counted.agg(
+        F.count_if(F.col("_arrival.batch") == 0).alias("before"), F.count(F.lit(1)).alias("after")), "name_company_pairs")
+    line = F.struct("_arrival", *TXN[1:])
+    typed = cleaning.apply_business_rules(cleaning.drop_missing_key(evaluate_once(lines.select(*TXN, "_arrival"))))
+    last = workspace.staged(typed.groupBy("id").agg(
+        *(F.max(F.when(F.col("_arrival.batch") == batch, line)).alias(name) for batch, name in enumerate(("raw", "landed")))), "last_lines")
+
+    def repaired(newest: Column, count: str) -> DataFrame:
+        known = pairs.where(F.col(count) > 0).select("name", "company_id", F.col(count).alias("freq"))
+        rows = last.select("id", newest.alias("_line")).where("_line IS NOT NULL").select("id", "_line.*")
+        whole = imputation.impute_pair(rows, imputation.dominant_mapping(known))
+        return whole.select(*TXN, F.col("_arrival.file").alias("source"), F.col("_arrival.line").alias("source_line"))
+
+    return repaired(F.col("raw"), "before"), repaired(F.coalesce("landed", "raw"), "after")
+
+
 def row_digest(cols: Sequence[str]) -> Column:
     """A 64-bit digest of a row; NULL flags keep (NULL, x) apart from (x, NULL)."""
     parts = []
@@ -124,8 +150,8 @@ def write_current(spark: SparkSession, new_state: DataFrame, path: str) -> list
     A table that does not exist yet is written whole (returns None).
     Otherwise the comparison runs on per-partition digests (partial
     aggregates), only the changed partition values reach the driver, and
-    ``new_state`` is read a second time for the write, so callers pass a
-    staged frame. Rows with NULL created_at live in a partition of their own.
+    ``new_state`` is read again for the write, so callers pass a frame that
+    starts from staged rows. Rows with NULL created_at live in a partition of their own.
     """
     from sluice.storage import path_exists
 
@@ -147,11 +173,9 @@ def write_current(spark: SparkSession, new_state: DataFrame, path: str) -> list
 def upsert_by_id_job(spark: SparkSession, raw: DataFrame, files: DataFrame, run_dir: str) -> str:
     """Build the current table from the raw lines, then apply the landed CSV batches."""
     path = f"{run_dir}/current"
-    write_current(spark, current_by_id(versions(raw, None)), path)
-    accepted = csv_scan_job(spark, files, run_dir)
-    staged_new = f"{run_dir}/next_state"
-    sinks.parquet_overwrite(current_by_id(versions(raw, accepted)), staged_new)
-    write_current(spark, spark.read.schema(schemas.CURRENT_TXN).parquet(staged_new), path)
+    before, after = before_and_after(raw, csv_scan_job(spark, files, run_dir))
+    write_current(spark, before, path)
+    write_current(spark, after, path)
     return path
 
 
@@ -344,8 +368,7 @@ def brand_day_restatements_table(spark, data_dir):
     """Restatements that the landed CSV files cause to what the raw lines alone had reported."""
     run_dir = workspace.new_run_dir(spark, "brand_day_restatements")
     accepted = csv_scan_job(spark, tables.txn_files(spark, data_dir), run_dir)
-    raw = _raw(spark, data_dir)
-    return brand_day_restatements(current_by_id(versions(raw, None)), current_by_id(versions(raw, accepted)))
+    return brand_day_restatements(*before_and_after(_raw(spark, data_dir), accepted))
 
 
 def status_distribution_table(spark, data_dir):

@@ -88,6 +88,16 @@ def test_a_return_to_older_values_is_a_version(spark):
     assert [(r.version, r.status, r.source_line, r.until_line) for r in found] == [(1, "paid", 2, 3), (2, "voided", 3, 5), (3, "paid", 5, None)]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_states_before_and_after_a_load(spark, scale, tmp_path):
+    first, files = tables.txn_raw(spark, data_dir(scale)), tables.txn_files(spark, data_dir(scale))
+    accepted = jobs.csv_scan_job(spark, files, str(tmp_path))
+    for got, lines in zip(jobs.before_and_after(first, accepted), (jobs.versions(first, None), jobs.versions(first, accepted)), strict=True):
+        want = jobs.current_by_id(lines)
+        assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        assert "Aggregate [id" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def layout(spark, table):
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].removeprefix("file:")
     return {d.removeprefix("created_at="): sorted(x for x in os.listdir(f"{location}/{d}") if x.endswith(".parquet"))
