@@ -169,8 +169,7 @@ def emptied_partitions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = workspace.new_run_dir(spark, "transactions_emptied_partitions")
     raw = tables.txn_raw(spark, data_dir)
     lines = scan_exporter_files(spark, tables.txn_exporter_files(spark, data_dir), run_dir).select("file_name", "landed_at", "line_no", *TXN)
-    before = workspace.staged(jobs.current_by_id(jobs.versions(raw, None)), "current_before")
-    after = workspace.staged(jobs.current_by_id(jobs.versions(raw, lines)), "current_after")
+    before, after = jobs.before_and_after(raw, lines)
     table = f"bronze_{workspace.run_suffix(run_dir)}.transactions_current"
     create_current_table(spark, before, table)
     return apply_load(spark, before, after, table)
