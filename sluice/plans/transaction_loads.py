@@ -4,11 +4,13 @@ kept versions, and creation days that lose all of their rows."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import workspace
+from sluice.operators import imputation
 from sluice.operators.timeline import with_neighbour, with_number
 from sluice.plans import transaction_jobs as jobs
 from sluice.plans import transactions as T
@@ -21,6 +23,8 @@ TXN = list(schemas.TXN_COLUMNS)
 #: Columns that only some exporters send.
 OPTIONAL = ["currency", "channel"]
 VALUES = TXN[1:]
+#: Lines of one id that a single task still sorts.
+MANY_LINES = 100_000
 
 
 # Files of exporters that name and order their columns as they like.
@@ -74,19 +78,45 @@ def version_history(all_versions: DataFrame) -> DataFrame:
     """One row per id and version, with the lines that brought and replaced it.
 
     A line that says the same as the id's line before it brings no version. A
-    line that was loaded twice counts once. Versions are ordered file by file, so
-    an id that was sent very often is spread over as many tasks as files.
+    line that was loaded twice counts once. The cleaned lines are written once
+    and dealt out by id, which finds the versions of nearly all ids in a single
+    sort. An id with more than MANY_LINES lines is followed file by file, so
+    that it is spread over as many tasks as files.
     """
-    once = all_versions.dropDuplicates(["source", "source_line"])
-    clean = T.clean_transactions(once, keep=("source", "source_line", "_arrival"))
+    prepared = T.prepared_lines(all_versions)
+    paired = prepared.where("name IS NOT NULL AND company_id IS NOT NULL").groupBy("source", "source_line").agg(
+        F.max(F.struct("name", "company_id")).alias("_pair")).select("_pair.*")
+    pairs = workspace.staged(imputation.pair_frequency(paired), "name_company_pairs")
+    lines = workspace.staged(T.clean_with_mapping(prepared, imputation.dominant_mapping(pairs), keep=("_arrival",)), "cleaned_lines")
+    often = workspace.staged(lines.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_LINES).select("id"), "ids_sent_often")
+    if often.isEmpty():
+        found = _versions_by_id(lines)
+    else:
+        found = _versions_by_id(lines.join(often, "id", "left_anti")).unionByName(
+            _versions_by_file(workspace.staged(lines.join(often, "id", "left_semi"), "lines_sent_often")))
+    return found.select("id", F.col("version").cast("int").alias("version"), *VALUES, F.col("_arrival.file").alias("source"),
+                        F.col("_arrival.line").alias("source_line"), F.col("_until.file").alias("until_source"), F.col("_until.line").alias("until_line"))
+
+
+def _versions_by_id(lines: DataFrame) -> DataFrame:
+    """Lines that bring a version, with its number and the arrival of the next; every id in one task."""
+    order = Window.partitionBy("id").orderBy("_arrival")
+    before = lines.withColumns({"_first": F.lag(F.lit(False), 1, True).over(order), **{f"_old_{c}": F.lag(c).over(order) for c in VALUES}})
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in VALUES))
+    kept = before.where(F.col("_first") | ~same).select(*lines.columns)
+    return kept.withColumns({"version": F.row_number().over(order), "_until": F.lead("_arrival").over(order)})
+
+
+def _versions_by_file(lines: DataFrame) -> DataFrame:
+    """The same, with the lines of an id dealt out by their file."""
     file = F.struct("_arrival.batch", "_arrival.landed_at", "_arrival.file")
-    lines = clean.withColumn("_said", F.struct(*VALUES))
+    lines = lines.dropDuplicates(["id", "_arrival"]).withColumn("_said", F.struct(*VALUES))
     lines = with_neighbour(lines, ["id"], "_arrival", ["_said"], "_before", ahead=False, block=file)
     kept = lines.where(F.col("_before").isNull() | ~F.col("_said").eqNullSafe(F.col("_before._said"))).drop("_before", "_said")
-    kept = with_number(kept, ["id"], "_arrival", "version", block=file)
-    kept = with_neighbour(kept, ["id"], "_arrival", ["source", "source_line"], "_until", ahead=True, block=file)
-    return kept.select("id", F.col("version").cast("int").alias("version"), *VALUES, "source", "source_line",
-                       F.col("_until.source").alias("until_source"), F.col("_until.source_line").alias("until_line"))
+    kept = workspace.staged(kept, "lines_with_news")
+    kept = workspace.staged(with_number(kept, ["id"], "_arrival", "version", block=file), "numbered_versions")
+    kept = with_neighbour(kept, ["id"], "_arrival", ["_arrival"], "_next", ahead=True, block=file)
+    return kept.withColumn("_until", F.col("_next._arrival")).drop("_next")
 
 
 def as_of(history: DataFrame, loaded: DataFrame) -> DataFrame:

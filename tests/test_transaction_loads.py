@@ -88,6 +88,20 @@ def test_a_return_to_older_values_is_a_version(spark):
     assert [(r.version, r.status, r.source_line, r.until_line) for r in found] == [(1, "paid", 2, 3), (2, "voided", 3, 5), (3, "paid", 5, None)]
 
 
+def test_history_reads_the_cleaned_lines_once(spark):
+    found = loads.version_history(jobs.versions(raw(spark, (A, "N", "paid", "2024-01-02")), None))
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_ids_sent_often_have_the_same_versions(spark, monkeypatch):
+    ids = ["a" * 40, "b" * 40]
+    rows = [(ids[k % 5 == 0], "N", ("paid", "voided")[k // 3 % 2], "2024-01-02") for k in range(40)]
+    every = jobs.versions(raw(spark, *rows), None)
+    want = sorted(map(tuple, loads.version_history(every).collect()), key=lambda r: r[:2])
+    monkeypatch.setattr(loads, "MANY_LINES", 20)
+    assert sorted(map(tuple, loads.version_history(every.unionByName(every.limit(9))).collect()), key=lambda r: r[:2]) == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_states_before_and_after_a_load(spark, scale, tmp_path):
     first, files = tables.txn_raw(spark, data_dir(scale)), tables.txn_files(spark, data_dir(scale))
