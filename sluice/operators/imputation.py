@@ -9,7 +9,7 @@ brand does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NAME_TO_COMPANY = "name_to_company"
@@ -53,13 +53,39 @@ def dominant_mapping(pairs: DataFrame, a: str = "name", b: str = "company_id") -
     return _dominant(pairs, b, a, COMPANY_TO_NAME).unionByName(_dominant(pairs, a, b, NAME_TO_COMPANY))
 
 
-def impute_pair(df: DataFrame, mapping: DataFrame, a: str = "name", b: str = "company_id") -> DataFrame:
+def dominant_mapping_by_step(lines: DataFrame, known: DataFrame, counted: DataFrame, step: str,
+                             a: str = "name", b: str = "company_id") -> DataFrame:
+    """What ``dominant_mapping`` would say at each step of a load, for the values that ``lines`` lack a partner for.
+
+    ``known`` has the pair counts from before the load and ``counted`` those of
+    each step, in a further column ``step`` that sorts in the order of the load.
+    Returns the columns of ``dominant_mapping`` without freq, and ``step``.
+    """
+    # Counts only grow, so the partner with the greatest count at any step so far is the dominant one.
+    so_far = Window.partitionBy(a, b).orderBy(F.asc_nulls_first(step))
+    first = known.withColumn(step, F.lit(None).cast(counted.schema[step].dataType))
+    totals = first.select(a, b, step, "freq").unionByName(counted.select(a, b, step, "freq")).withColumn("freq", F.sum("freq").over(so_far))
+
+    def one_way(key: str, value: str, direction: str) -> DataFrame:
+        best = totals.select(F.col(key).alias("key_value"), step, F.struct(F.negative("freq").alias("nf"), F.col(value).alias("v")).alias("best"))
+        asked = lines.where(F.col(value).isNull() & F.col(key).isNotNull()).select(
+            F.col(key).alias("key_value"), step, F.lit(None).cast(best.schema["best"].dataType).alias("best"))
+        steps = best.unionByName(asked).groupBy("key_value", step).agg(F.min("best").alias("best"))
+        until_now = Window.partitionBy("key_value").orderBy(F.asc_nulls_first(step))
+        return steps.select(F.lit(direction).alias("direction"), "key_value", F.min("best").over(until_now)["v"].alias("mapped_value"), step)
+
+    return one_way(b, a, COMPANY_TO_NAME).unionByName(one_way(a, b, NAME_TO_COMPANY))
+
+
+def impute_pair(df: DataFrame, mapping: DataFrame, a: str = "name", b: str = "company_id", step: str | None = None) -> DataFrame:
     """Fill a NULL ``a`` from its ``b`` and a NULL ``b`` from its ``a``.
 
     Conflicting values stay as they are; a row missing both stays missing
     both, and an unmapped key stays NULL. Row count and column order are kept.
+    With ``step``, a column of both, each row uses the mapping of its own step.
     """
     cols = df.columns
+    steps = [step] if step else []
     only_a_missing = F.col(a).isNull() & F.col(b).isNotNull()
     only_b_missing = F.col(b).isNull() & F.col(a).isNotNull()
     needs = only_a_missing | only_b_missing
@@ -71,10 +97,10 @@ def impute_pair(df: DataFrame, mapping: DataFrame, a: str = "name", b: str = "co
         .withColumn("_key", F.when(only_a_missing, F.col(b)).otherwise(F.col(a)))
     )
     m = mapping.select(
-        F.col("direction").alias("_dir"), F.col("key_value").alias("_key"), F.col("mapped_value").alias("_mapped")
+        F.col("direction").alias("_dir"), F.col("key_value").alias("_key"), F.col("mapped_value").alias("_mapped"), *steps
     )
     repaired = (
-        lookup.join(m, ["_dir", "_key"], "left")
+        lookup.join(m, ["_dir", "_key", *steps], "left")
         .withColumn(a, F.coalesce(F.col(a), F.when(F.col("_dir") == COMPANY_TO_NAME, F.col("_mapped"))))
         .withColumn(b, F.coalesce(F.col(b), F.when(F.col("_dir") == NAME_TO_COMPANY, F.col("_mapped"))))
         .select(*cols)

@@ -63,15 +63,16 @@ def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return clean_with_mapping(prepared, mapping, keep)
 
 
-def clean_with_mapping(prepared: DataFrame, mapping: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_with_mapping(prepared: DataFrame, mapping: DataFrame, keep: tuple[str, ...] = (), step: str | None = None) -> DataFrame:
     """Imputation from a given mapping, then the business rules, on prepared lines.
 
     The prepared values are computed once per line here, since several
     filters (kept ids, lines needing repair) test them; the pair counts read
     the same lines without this step, so their scan keeps only two columns.
+    ``step`` names a column in ``keep`` if the mapping differs by it.
     """
     kept = cleaning.drop_missing_key(evaluate_once(prepared.select(*TXN_COLUMNS, *keep)))
-    repaired = imputation.impute_pair(kept, mapping)
+    repaired = imputation.impute_pair(kept, mapping, step=step)
     return cleaning.apply_business_rules(repaired).select(*TXN_COLUMNS, *keep)
 
 

@@ -8,11 +8,13 @@ after the last committed batch:
   (``batch=<id>``), written with overwrite so a replayed batch replaces its
   own counts instead of adding them twice.
 
-Per micro-batch (normally one landed file): scan its lines, quarantine lines
-with too many fields, record its pair counts, clean its lines with the
-mapping of all counts received so far, keep the last version per id within
-the batch, and rewrite only the created_at partitions the batch touches
-(where its ids now live, and where their previous versions lived).
+Per micro-batch: scan the lines of its files, quarantine lines with too many
+fields, record its pair counts, clean each file's lines with the mapping of all
+counts up to that file, keep the last version per id within the batch, and
+rewrite only the created_at partitions the batch touches (where its ids now
+live, and where their previous versions lived). The result is the same however
+files are spread over batches. As new ids are created on most days, a batch
+rewrites much of the table, so a backlog is best taken in few batches.
 """
 
 from __future__ import annotations
@@ -53,13 +55,16 @@ def apply_files(spark: SparkSession, files: DataFrame, batch_id: int, table_path
     sinks.parquet_overwrite(csv_batches.overlong_lines(scanned), f"{run}/quarantine/overlong_lines")
     accepted = csv_batches.accepted_lines(scanned)
 
-    versions = J.versions(None, accepted)
+    versions = J.versions(None, accepted).withColumn("_file", F.struct("_arrival.landed_at", "_arrival.file"))
     prepared = T_.prepared_lines(versions)
-    _write_pairs(imputation.pair_frequency(prepared), pairs_path, batch_id)
-    counts = (spark.read.schema(PAIRS_SCHEMA).parquet(pairs_path).where(F.col("batch") <= batch_id)
-              .groupBy("name", "company_id").agg(F.sum("freq").alias("freq")))
-    mapping = imputation.dominant_mapping(counts)
-    clean = T_.clean_with_mapping(prepared, mapping, keep=("source", "source_line", "_arrival"))
+    own = prepared.where("name IS NOT NULL AND company_id IS NOT NULL").groupBy("name", "company_id", "_file")
+    sinks.parquet_overwrite(own.agg(F.count(F.lit(1)).alias("freq")), f"{run}/pairs")
+    own = spark.read.parquet(f"{run}/pairs")
+    _write_pairs(own.groupBy("name", "company_id").agg(F.sum("freq").alias("freq")), pairs_path, batch_id)
+    earlier = (spark.read.schema(PAIRS_SCHEMA).parquet(pairs_path).where(F.col("batch") < batch_id)
+               .groupBy("name", "company_id").agg(F.sum("freq").alias("freq")))
+    mapping = imputation.dominant_mapping_by_step(prepared, earlier, own, "_file")
+    clean = T_.clean_with_mapping(prepared, mapping, keep=("source", "source_line", "_arrival", "_file"), step="_file").drop("_file")
     latest = keep_last_by_struct(clean, ["id"], ["_arrival"]).select(*J.CURRENT)
     sinks.parquet_overwrite(latest, f"{run}/incoming")
     incoming = spark.read.schema(schemas.CURRENT_TXN).parquet(f"{run}/incoming")
