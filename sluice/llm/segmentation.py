@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,7 +198,40 @@ def segmentations(docs: DataFrame, ranked: dict[str, tuple[int, int]], n: int =
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
+def decoded(segmented: DataFrame, ranked: dict[str, tuple[int, int]]) -> DataFrame:
+    """Read ``ids`` of ``segmentations`` back: the same rows with ``text`` in place of the ids."""
+    shared = segmented.sparkSession.sparkContext.broadcast(ranked)
+    others = [c for c in segmented.columns if c != "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = {FIRST_BYTE_ID + x: bytes([x]) for x in range(256)} | {i: p.replace(START, " ").encode() for p, (i, _) in shared.value.items()}
+        pieces = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        letters, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+        begins = np.cumsum(sizes) - sizes
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                own = part.column("ids")
+                ids, counts = own.flatten().to_numpy(), pc.list_value_length(own).to_numpy()
+                rows = np.concatenate([[0], np.cumsum(counts)])
+                begin, size = begins[ids], sizes[ids]
+                # A text has no space before its first word.
+                first = rows[:-1][counts > 0]
+                begin[first] += 1
+                size[first] -= 1
+                ends = np.concatenate([[0], np.cumsum(size)])
+                data = letters[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
+                texts = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(ends[rows].astype(np.int64)), pa.py_buffer(data))
+                yield pa.record_batch([*(part.column(c) for c in others), texts.cast(pa.string())], [*others, "text"])
+
+    return segmented.select(*others, "ids").mapInArrow(run, segmented.select(*others).schema.add("text", "string"))
+
+
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best segmentations of all documents, with the vocabulary in the folder TOKENIZER_DIR."""
+    """The best segmentations of all documents, with the vocabulary in the folder TOKENIZER_DIR.
+
+    Each is read back from its ids; text_crc32 is the checksum of the text that they give.
+    """
     ranked = vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), ranked)
+    found = segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), ranked, with_ids=True)
+    return decoded(found, ranked).withColumn("text_crc32", F.crc32("text")).drop("text")

@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -261,6 +262,17 @@ def test_segmentations(docs, texts, folder):
     assert [first, second, third] == pytest.approx(sums[:3])
 
 
+def test_segmentations_are_read_back_as_a_table(spark, docs, texts, folder, tmp_path, monkeypatch):
+    pieces = token_counts.vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
+    segmented = segmentation.segmentations(docs, pieces, 3, with_ids=True)
+    rows = segmentation.decoded(segmented, pieces).collect()
+    assert {r.doc_id for r in rows} == set(range(len(texts))) and all(r.text == (texts[r.doc_id] or "") for r in rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setenv("TOKENIZER_DIR", folder)
+    found = segmentation.document_segmentations(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and all(r.text_crc32 == crc32((texts[r.doc_id] or "").encode()) for r in found)
+
+
 def test_chat_windows_read_back(spark, folder):
     # Made up for the test: turns that hold the marks of the template.
     turns = [("system", "be <turn kind>"), *(("user" if k % 2 else "assistant", f"\\</turn> {prose(k, 90)}") for k in range(40)), (None, None)]
