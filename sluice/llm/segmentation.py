@@ -14,7 +14,7 @@ import re
 from array import array
 from bisect import insort
 from collections.abc import Iterator
-from math import log
+from math import inf, log
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +29,8 @@ N_BEST = 3
 #: Ids of the 256 single bytes, which spell out what the vocabulary lacks.
 FIRST_BYTE_ID = 3
 _REMEMBERED_WORDS = 1_200_000
+#: Scores closer than this may differ by rounding only.
+_EQUAL = 1e-9
 
 #: A word with the space before it; spaces and line breaks that stand alone.
 _PARTS = re.compile(r" ?[^ \n]+|[ \n]")
@@ -41,41 +43,91 @@ class Pieces:
 
     def __init__(self, ranked: dict[str, tuple[int, int]]):
         total = log(sum(1 / (rank + 1) for _, rank in ranked.values()) or 1)
-        #: Id and score of every piece, and None for text that only begins pieces.
-        self.edges: dict[str, tuple[int, float] | None] = dict.fromkeys(p[:k] for p in ranked for k in range(1, len(p)))
-        self.edges.update((p, (i, -log(rank + 1) - total)) for p, (i, rank) in ranked.items())
+        #: By letter, what may follow in a piece, and the score and id (-1: none) of the piece that ends there.
+        self.begins: dict[str, tuple[dict, float, int]] = {}
+        for piece, (i, rank) in sorted(ranked.items()):
+            node = self.begins
+            for letter in piece[:-1]:
+                node = node.setdefault(letter, ({}, 0.0, -1))[0]
+            node[piece[-1]] = ({}, -log(rank + 1) - total, i)
         self.byte_score = -2 * log(len(ranked) + 2) - 1
         self.text = {i: p.replace(START, " ").encode() for p, (i, _) in ranked.items()}
 
-    def ways(self, part: str, n: int) -> list[Way]:
-        """Up to ``n`` best ways to cut one part: score and ids, best first."""
+    def _lattice(self, part: str) -> tuple[list[float], list[list[tuple[int, float, int]]], dict[int, tuple[int, ...]]]:
+        """For every place in one part, the score of the best way to it and the
+        edges into it (start, score, id or -1); and the ids of what is spelled out, by start."""
         marked = START + part[1:] if part[0] == " " else part
         size = len(marked)
         best = [0.0] + [-1e300] * size
         into: list[list[tuple[int, float, int]]] = [[] for _ in range(size + 1)]
         spelled: dict[int, tuple[int, ...]] = {}
-        edges = self.edges
+        begins = self.begins
         for a in range(size):
-            here = best[a]
-            b = a + 1
+            here, node = best[a], begins
             # A mark that stands in the text itself is spelled out.
-            edge = edges.get(marked[a], 0) if a == 0 and part[0] == " " or marked[a] != START else 0
-            if not edge:
+            first = begins.get(marked[a]) if a == 0 and part[0] == " " or marked[a] != START else None
+            if first is None or first[2] < 0:
                 letter = (part if a == 0 else marked)[a].encode()
                 spelled[a] = tuple(FIRST_BYTE_ID + x for x in letter)
                 score = self.byte_score * len(letter)
-                into[b].append((a, score, -1))
-                if here + score > best[b]:
-                    best[b] = here + score
-            while edge != 0:
-                if edge:
-                    into[b].append((a, edge[1], edge[0]))
-                    if here + edge[1] > best[b]:
-                        best[b] = here + edge[1]
-                b += 1
-                if b > size:
+                into[a + 1].append((a, score, -1))
+                if here + score > best[a + 1]:
+                    best[a + 1] = here + score
+                if first is None:
+                    continue
+            b = a
+            for letter in marked[a:]:
+                if letter not in node:
                     break
-                edge = edges.get(marked[a:b], 0)
+                node, score, own = node[letter]
+                b += 1
+                if own >= 0:
+                    into[b].append((a, score, own))
+                    if here + score > best[b]:
+                        best[b] = here + score
+        return best, into, spelled
+
+    def lead(self, part: str, n: int) -> tuple[Way, float]:
+        """The best of up to ``n`` ways to cut one part, and by how much it beats the second.
+
+        The second way leaves the best one at a single place, so one walk back
+        along the best way finds both. Where several ways are equally good, the
+        search of ``ways`` decides.
+        """
+        best, into, spelled = self._lattice(part)
+        at, behind = len(best) - 1, 0.0
+        ids: list[int] = []
+        nearest = next_nearest = inf
+        other = (0, 0.0)
+        while at:
+            top, taken = best[at], None
+            for edge in into[at]:
+                gap = top - best[edge[0]] - edge[1]
+                if taken is None and best[edge[0]] + edge[1] == top:
+                    taken = edge
+                elif gap < nearest:
+                    nearest, next_nearest, other = gap, nearest, (edge[0], edge[1] + behind)
+                elif gap < next_nearest:
+                    next_nearest = gap
+            at, score, own = taken
+            ids += (own,) if own >= 0 else spelled[at][::-1]
+            behind = score + behind
+        ids.reverse()
+        if nearest == inf:
+            return (behind, tuple(ids)), inf
+        if nearest < _EQUAL or next_nearest - nearest < _EQUAL:
+            first, second = self.ways(part, n)[:2]
+            return first, first[0] - second[0]
+        at, second_score = other
+        while at:
+            at, score, _ = next(edge for edge in into[at] if best[edge[0]] + edge[1] == best[at])
+            second_score = score + second_score
+        return (behind, tuple(ids)), behind - second_score
+
+    def ways(self, part: str, n: int) -> list[Way]:
+        """Up to ``n`` best ways to cut one part: score and ids, best first."""
+        best, into, spelled = self._lattice(part)
+        size = len(best) - 1
         found: list[Way] = []
         # Every open way ends in at least one complete way of its cost, so as many as are still sought suffice.
         open_ways = [(-best[size], 0, 0, size, 0.0)]
@@ -123,12 +175,12 @@ class Segmenter:
         self.changed: dict[int, list[Way]] = {}
 
     def _number(self, part: str) -> int:
-        ways = self.pieces.ways(part, self.n)
+        (score, ids), extra = self.pieces.lead(part, self.n)
         number = self.known[part] = len(self.parts)
         self.parts.append(part)
-        self.score.append(ways[0][0])
-        self.extra.append(ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf)
-        self.ids.extend(ways[0][1])
+        self.score.append(score)
+        self.extra.append(extra)
+        self.ids.extend(ids)
         self.at.append(len(self.ids))
         return number
 
