@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.text_arrays import distinct
 from sluice.workspace import staged
 
 DEPTH = 5
@@ -37,7 +38,7 @@ MIN_GAIN = 20.0
 HELD_WORDS = 300_000
 
 END = b"\n"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 #: Letters that are scored together. More make fewer rows to join, as most letter groups repeat.
 CHUNK_BYTES = 32 << 20
 
@@ -93,7 +94,7 @@ def letter_counts(docs: DataFrame) -> DataFrame:
         parts = []
         for data, at in _chunks(texts):
             parts.append(np.unique(_grams(data, at), return_counts=True))
-            if len(parts) == 16:
+            if len(parts) == 32:
                 parts = [_merged(parts)]
         if parts:
             keys, counts = _merged(parts)
@@ -114,7 +115,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in batch.column("text"):
                 seen.update(normalised(text.as_py()))
                 seen[END] += 1
-                if len(seen) > 1_000_000:
+                if len(seen) > 250_000:
                     yield rows()
                     seen.clear()
         yield rows()
@@ -159,7 +160,7 @@ def chunk_grams(chunks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                grams = np.unique(np.concatenate([np.unique(_grams(*x)) for x in _unpacked(row["letters"], row["size"])]))
+                grams = distinct(np.concatenate([distinct(_grams(*x)) for x in _unpacked(row["letters"], row["size"])]))
                 yield pa.record_batch([pa.array(np.full(len(grams), row["chunk"])), pa.array(grams)], ["chunk", "gram"])
 
     return chunks.mapInArrow(run, "chunk long, gram long")
@@ -228,7 +229,7 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pylist([{
                 "chunk": chunk, "size": len(letters), "letters": pa.compress(letters, "zstd", asbytes=True)}], schema)
 
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 own = normalised(text.as_py())

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from sluice.llm import (
-    chat, line_dedup, neighbours, packing, quality, segmentation, simhash, substring_dedup, suffix_lm, token_counts)
+    chat, line_dedup, neighbours, packing, quality, segmentation, simhash, substring_dedup, suffix_lm, text_arrays, token_counts)
 
 SCHEMA = "doc_id long, text string, hash string, n int"
 WORDS = [a + b for a, b in itertools.product(("ka", "lo", "mi", "tu", "ré", "so", "An", "de"), repeat=2)]
@@ -297,3 +297,20 @@ def test_chat_history_after_long_system_turn(spark, folder):
         expected = [x for i, x in enumerate(turns[:first]) if i == 0 or sum(size[i:first]) <= 256]
         assert chat.turns_of(w.text[:w.new_from]) == expected
         assert w.n_tokens <= max(1024, size[0] + 256 + 64 + max(size[1:]))
+
+
+def test_first_cut_of_a_word_is_the_best_of_all(folder):
+    pieces = segmentation.Pieces(token_counts.vocabulary(os.path.join(folder, "piece_bpe_32k.model")))
+    rng = random.Random(3)
+    parts = ["".join(rng.choices("abeint▁é漢", k=rng.randrange(1, 12))) for _ in range(2000)]
+    for part in [*parts, *(" " + p for p in parts), " abab", "aaaaaa", " ", "\n"]:
+        ways = pieces.ways(part, 3)
+        best, ahead = pieces.lead(part, 3)
+        assert best == ways[0]
+        assert ahead == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf, abs=1e-12)
+
+
+def test_distinct_numbers():
+    for values in ([], [3], [5, 1, 5, 2**64 - 1, 1]):
+        values = np.array(values, np.uint64)
+        assert np.array_equal(text_arrays.distinct(values), np.unique(values))
