@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.text_arrays import Texts, mixed, shingled, slices
+from sluice.llm.text_arrays import Texts, distinct, mixed, shingled, slices
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
 
@@ -46,7 +46,7 @@ def shingle_sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
     all_shingles = shingled(words, size)
     for a, b in zip(at[:-1], at[1:], strict=True):
         if b - a >= size:
-            yield np.unique(all_shingles[a:b - size + 1])
+            yield distinct(all_shingles[a:b - size + 1])
         else:
             yield shingled(words[a:b], b - a) + _U(b - a) if b > a else words[:0]
 
@@ -143,7 +143,7 @@ def confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int
             keep = []
             for pair in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), _U) for x in pair)
-                common = len(a) + len(b) - len(np.union1d(a, b))
+                common = len(a) + len(b) - len(distinct(np.concatenate([a, b])))
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.text_arrays import distinct
 from sluice.workspace import staged
 
 SEQUENCE_TOKENS, END_ID = 1024, 2
@@ -64,7 +65,7 @@ def pieces(docs: DataFrame, ranks_path: str, with_ids: bool = False) -> DataFram
         for batch in batches:
             rows = []
             for doc, text in zip(*(batch.column(c) for c in ("doc_id", "text")), strict=True):
-                doc, ids = doc.as_py(), np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
+                doc, ids = doc.as_py(), np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 start = 0
                 for k, length in enumerate(cut_lengths(len(ids))):
                     own = ids[start:start + length].tobytes()
@@ -180,13 +181,14 @@ def packed(docs: DataFrame, ranks_path: str, with_ids: bool = False) -> DataFram
         for batch in batches:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             run = np.zeros(len(length), np.int64)
-            for n in np.unique(length):
+            for n in distinct(length):
                 own = length == n
                 run[own] = first[n] + np.searchsorted(ranks[first[n]:first[n + 1]], rank[own], "right") - 1
             yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(sequences[run] + rank - ranks[run]), pa.array(offsets[run])],
                                   [*columns, "sequence_id", "offset"])
 
-    numbered = found.join(before, ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before")).select(*columns, "rank")
+    # One row for each length and task, so the ids need not be shuffled.
+    numbered = found.join(F.broadcast(before), ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before")).select(*columns, "rank")
     schema = "doc_id long, piece int, start long, length int, ids_crc32 long, " + "ids binary, " * with_ids + "sequence_id long, offset long"
     return numbered.mapInArrow(place, schema)
 

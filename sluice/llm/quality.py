@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.row_keys import ROW, by_row, with_row_keys
-from sluice.llm.text_arrays import Texts, mixed, shingled, slices, sums_between
+from sluice.llm.text_arrays import Texts, distinct, mixed, shingled, slices, sums_between
 from sluice.workspace import staged
 
 REPEAT_WINDOW = 8
@@ -48,7 +48,7 @@ _SYMBOL, _CAPITAL, _MARK = _flags(SYMBOLS), _flags(bytes(range(65, 91))), _flags
 def _repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur more than once."""
     ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    twice = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(twice):
         return np.zeros(len(keys), bool)
     return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
@@ -76,13 +76,13 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     line_start, line_end, line_text = texts.lines()
     worded = np.searchsorted(starts, line_end) > np.searchsorted(starts, line_start)
     keys = mixed(texts.hashes(line_start[worded], line_end[worded]) + line_text[worded].astype(np.uint64))
-    distinct = np.unique(keys, return_index=True)[1]
+    first_lines = np.unique(keys, return_index=True)[1]
 
     return {
         "n_words": per,
         "word_chars": sums_between(solid & ((texts.data & 0xC0) != 0x80), texts.offsets),
         "n_symbols": sums_between(_SYMBOL[texts.data], texts.offsets),
-        "n_dup_lines": np.bincount(line_text[worded], minlength=n) - np.bincount(line_text[worded][distinct], minlength=n),
+        "n_dup_lines": np.bincount(line_text[worded], minlength=n) - np.bincount(line_text[worded][first_lines], minlength=n),
         "n_repeat_words": sums_between(np.cumsum(covered[:-1]) > 0, at),
         "n_capitals": sums_between(_CAPITAL[texts.data], texts.offsets),
         "n_marks": sums_between(_MARK[texts.data], texts.offsets),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.minhash import near_duplicates
 from sluice.llm.row_keys import ROW, by_row, with_row_keys
-from sluice.llm.text_arrays import Spans, Texts, mixed, shingled, slices
+from sluice.llm.text_arrays import Spans, Texts, distinct, mixed, shingled, slices
 from sluice.operators.components import connected_components
 from sluice.workspace import staged
 
@@ -77,7 +77,7 @@ def paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word = np.arange(n)
     # Neither the first nor the last paragraph of a line is shorter than the others.
     inner = lowest & (word - first[line] >= REACH) & (end[line] - word >= REACH)
-    cuts = np.union1d(first[end > first], word[inner])
+    cuts = distinct(np.concatenate([first[end > first], word[inner]]))
     ends = np.append(cuts[1:], n)
     ends = np.minimum(ends, end[line[cuts]]) if n else ends[:0]
     cuts = cuts[:len(ends)]

@@ -10,10 +10,10 @@ tasks. The driver reads one count and one checksum per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluice.workspace import ensure_checkpoint_dir
+from sluice.workspace import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,27 +23,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component). Edges with a NULL end are left out; loops and
     repeated edges change nothing; no edges give no rows.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     a, b = edges.columns[:2]
-    pairs = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull()).distinct()
-    loops = pairs.where("node = low")
-    pairs, before = _settled(pairs.where("node <> low"))
+    # Edges may be costly to find, so they are read once.
+    found = staged(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(), "component_edges")
+    pairs = found.where("node <> low")
+    before = _checksum(pairs)
     while True:
-        pairs, now = _settled(_link_smaller(_link_larger(pairs)))
+        pairs = staged(_link_smaller(_link_larger(pairs)), "component_edges")
+        now = _checksum(pairs)
         if now == before:
             break
         before = now
     labels = pairs.select("node", F.col("low").alias("component"))
     roots = pairs.select(F.col("low").alias("node"), F.col("low").alias("component"))
-    alone = edges.sparkSession.createDataFrame([], labels.schema) if loops.isEmpty() else loops.select(
-        "node", F.col("low").alias("component"))
+    alone = found.where("node = low").select("node", F.col("low").alias("component"))
     return labels.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def _settled(pairs: DataFrame):
-    pairs = pairs.checkpoint()
-    return pairs, pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+def _checksum(pairs: DataFrame) -> Row:
+    return pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
 
 
 def _link_larger(pairs: DataFrame) -> DataFrame:

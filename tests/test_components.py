@@ -36,3 +36,18 @@ SPARSE = [(rng.randrange(400), rng.randrange(400)) for _ in range(200)]
 def test_components(spark, edges):
     got = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert dict(map(tuple, got.collect())) == expected(edges)
+
+
+def test_edges_are_found_once(spark, tmp_path):
+    runs = str(tmp_path / "runs")
+
+    def found(batches):
+        for batch in batches:
+            with open(runs, "a") as log:
+                log.write("x")
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (4, 4)], "a long, b long").coalesce(1).mapInArrow(found, "a long, b long")
+    assert dict(map(tuple, connected_components(edges).collect())) == {1: 1, 2: 1, 3: 1, 4: 4}
+    with open(runs) as log:
+        assert log.read() == "x"
