@@ -22,11 +22,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.text_arrays import Texts, distinct, mixed, shingled, slices
 from sluice.operators.components import connected_components
+from sluice.operators.membership import likely_members
 from sluice.workspace import staged
 
 SLOTS = 256
@@ -106,10 +107,11 @@ def buckets(signed: DataFrame, shape: tuple[int, int]) -> DataFrame:
 
 def stars(dealt: DataFrame, *orders: Column) -> DataFrame:
     """Pairs (a, b) of every text with the centres of its bucket: the texts that come first in one of ``orders``."""
-    firsts = [F.min(F.struct(order.alias("at"), "doc_id"))["doc_id"] for order in orders]
-    centres = dealt.groupBy("bucket").agg(F.array(*firsts).alias("centres"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("bucket", F.explode(F.array_distinct("centres")).alias("b"))
-    return dealt.join(centres, "bucket").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
+    # One shuffle of the buckets serves both the centres and the pairs.
+    bucket = Window.partitionBy("bucket")
+    centres = F.array_distinct(F.array(*(F.min(F.struct(order.alias("at"), "doc_id")).over(bucket)["doc_id"] for order in orders)))
+    placed = dealt.select("doc_id", centres.alias("centres"), F.count(F.lit(1)).over(bucket).alias("n")).where("n > 1")
+    return placed.select(F.col("doc_id").alias("a"), F.explode("centres").alias("b")).where("a <> b").distinct()
 
 
 def with_crowd(signed: DataFrame) -> DataFrame:
@@ -120,14 +122,14 @@ def with_crowd(signed: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, named: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, shingles): the sorted hashes of all shingles of the documents in ``named``."""
+    """(doc_id, shingles): the sorted hashes of all shingles of the documents in ``named``, and of a few others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, "text"):
             yield pa.record_batch([part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(texts, shingle_words)], pa.binary())],
                                   ["doc_id", "shingles"])
 
-    return docs.join(named, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
+    return likely_members(docs, named, "doc_id").mapInArrow(run, "doc_id long, shingles binary")
 
 
 def confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +151,7 @@ def confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int
 
     def both(pairs: DataFrame, rows: DataFrame, *values: str) -> DataFrame:
         for x in "ab":
-            pairs = pairs.join(rows.select(F.col("doc_id").alias(x), *(F.col(v).alias(f"{v}_{x}") for v in values)), x)
+            pairs = pairs.hint("merge").join(rows.select(F.col("doc_id").alias(x), *(F.col(v).alias(f"{v}_{x}") for v in values)), x)
         return pairs
 
     likely = both(pairs, signed, "signature", "n_shingles").where(
@@ -173,12 +175,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = staged(described(docs, shingle_words), "minhash_sets")
-    copies = found.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    signed = staged(found.join(copies, "content").where("doc_id = first").select(
-        "doc_id", "n_shingles", "signature", F.lit(0).cast("long").alias("crowd")).distinct(), "minhash_texts")
+    # Equal sets have equal signatures, so one row stands for all of them.
+    signed = staged(found.where("n_shingles > 0").groupBy("content").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature")).withColumn("crowd", F.lit(0).cast("long")), "minhash_texts")
 
     pairs = staged(stars(buckets(signed, WIDE), F.xxhash64("doc_id")), "minhash_stars")
-    # Whole texts are dealt out once, and only those that share a bucket.
+    # Texts stay where they are read: only the sets of those that share a bucket are written and dealt out.
     sets = staged(full_sets(docs, _members(pairs), shingle_words), "minhash_shingles")
     links = staged(confirmed(pairs, signed, sets, percent), "minhash_links")
     groups = staged(connected_components(links), "minhash_groups")
@@ -187,20 +190,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     open_centres = _between_groups(pairs, groups).select("b").distinct()
     unsettled = _members(pairs.join(open_centres, "b"))
     # Few different orders for all buckets, so that a large group has few centres.
-    crowded = staged(with_crowd(signed.join(unsettled, "doc_id", "left_semi")), "minhash_unsettled")
+    open_texts = signed.select("doc_id", "signature", "crowd").hint("merge").join(unsettled, "doc_id", "left_semi")
+    crowded = staged(with_crowd(staged(open_texts, "minhash_unsettled")), "minhash_crowded")
     narrow = stars(buckets(crowded, NARROW), F.xxhash64("doc_id", F.pmod("bucket", F.lit(4))), -F.col("crowd"))
     more = confirmed(_between_groups(narrow, groups), signed, sets, percent)
 
-    same = found.join(copies.where("first < last"), "content").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    copied = signed.where("doc_id < last").select("content", F.col("doc_id").alias("b"))
+    same = found.select("content", F.col("doc_id").alias("a")).hint("merge").join(copied, "content").where("a > b").select("a", "b")
     # Components read their edges several times; without this, each time would compare the sets again.
     edges = staged(links.unionByName(more).unionByName(same), "minhash_edges")
     named = connected_components(edges).withColumnRenamed("node", "doc_id")
-    return found.join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return found.hint("merge").join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     sides = [groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"]
-    return pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").where(
+    return pairs.hint("merge").join(sides[0], "a", "left").hint("merge").join(sides[1], "b", "left").where(
         F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
