@@ -28,7 +28,8 @@ from sluice.llm.token_counts import START, vocabulary
 N_BEST = 3
 #: Ids of the 256 single bytes, which spell out what the vocabulary lacks.
 FIRST_BYTE_ID = 3
-_REMEMBERED_WORDS = 1_200_000
+#: A remembered word takes about 250 bytes, in every Python worker.
+_REMEMBERED_WORDS = 400_000
 #: Scores closer than this may differ by rounding only.
 _EQUAL = 1e-9
 
@@ -162,37 +163,60 @@ class Pieces:
 class Segmenter:
     """N best segmentations of whole texts; remembers the ways through each word."""
 
-    def __init__(self, pieces: Pieces, n: int = N_BEST):
-        self.pieces, self.n = pieces, n
-        self._forget()
-
-    def _forget(self) -> None:
+    def __init__(self, pieces: Pieces, n: int = N_BEST, remembered: int = _REMEMBERED_WORDS):
+        self.pieces, self.n, self.remembered = pieces, n, remembered
         self.known: dict[str, int] = {}
         self.parts: list[str] = []
         # Compact arrays, which numpy copies as a whole.
         self.score, self.extra, self.at, self.ids = array("d"), array("d"), array("q", [0]), array("q")
+        # Whether a word came up again after the texts that brought it.
+        self.again = bytearray()
         # All ways through words that were among the cheapest to change in some text.
         self.changed: dict[int, list[Way]] = {}
 
+    def _forget(self) -> None:
+        """Forget the words that did not come up again since the last time: most words are rare.
+
+        If too many did, all are forgotten.
+        """
+        keep = np.flatnonzero(np.frombuffer(self.again, np.uint8))
+        if len(keep) > self.remembered // 2:
+            keep = keep[:0]
+        at, ids = np.array(self.at), np.array(self.ids)
+        lengths = at[keep + 1] - at[keep]
+        ends = np.cumsum(lengths)
+        total = int(lengths.sum())
+        self.ids = array("q", ids[np.arange(total) + np.repeat(at[keep] - ends + lengths, lengths)].tobytes())
+        self.at = array("q", [0, *ends.tolist()])
+        self.score, self.extra = (array("d", np.array(x)[keep].tobytes()) for x in (self.score, self.extra))
+        numbers = keep.tolist()
+        self.changed = {new: self.changed[old] for new, old in enumerate(numbers) if old in self.changed}
+        self.parts = [self.parts[old] for old in numbers]
+        self.known = {part: new for new, part in enumerate(self.parts)}
+        self.again = bytearray(len(numbers))
+
     def _number(self, part: str) -> int:
         (score, ids), extra = self.pieces.lead(part, self.n)
         number = self.known[part] = len(self.parts)
         self.parts.append(part)
         self.score.append(score)
         self.extra.append(extra)
+        self.again.append(0)
         self.ids.extend(ids)
         self.at.append(len(self.ids))
         return number
 
     def segment(self, texts: list[str]) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text its best segmentations: score and ids. An empty text has one, without ids."""
-        if len(self.known) > _REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self._forget()
-        known = self.known
+        known, before = self.known, len(self.known)
         numbers = []
         for text in texts:
             parts = _PARTS.findall(" " + text) if text else []
             numbers.append(np.array([known[p] if p in known else self._number(p) for p in parts], np.int64))
+        for own in numbers:
+            np.frombuffer(self.again, np.uint8)[own[own < before]] = 1
         # Views, not copies: the arrays do not grow until all of these texts are done.
         score, extra, at, ids = (np.frombuffer(x, x.typecode) if x else np.array(x) for x in (self.score, self.extra, self.at, self.ids))
         for own in numbers:

@@ -314,3 +314,15 @@ def test_distinct_numbers():
     for values in ([], [3], [5, 1, 5, 2**64 - 1, 1]):
         values = np.array(values, np.uint64)
         assert np.array_equal(text_arrays.distinct(values), np.unique(values))
+
+
+def test_segmenter_forgets_rare_words_only(folder):
+    pieces = segmentation.Pieces(token_counts.vocabulary(os.path.join(folder, "piece_bpe_32k.model")))
+    small, large = segmentation.Segmenter(pieces, 3, remembered=60), segmentation.Segmenter(pieces, 3)
+    for k in range(40):
+        texts = [f"the common words of {k}x{i} texts {i * 7919 + k}" for i in range(5)] + [""]
+        ours, theirs = ([[(round(score, 9), ids.tolist()) for score, ids in ways] for ways in s.segment(texts)] for s in (small, large))
+        assert ours == theirs
+        assert len(small.known) <= 60 + 20
+        assert k == 0 or " common" in small.known
+    assert len(large.known) > 200
