@@ -43,6 +43,21 @@ def test_feed_bodies_are_parsed_once(spark, sf):
     assert plan.count("from_json") == 1
 
 
+def test_station_fields_are_typed_in_one_place(spark, sf):
+    plan = plan_of(S.readings_clean_table(spark, sf))
+    assert sum("RLIKE" in line for line in plan.splitlines()) == 1
+
+
+def test_documents_of_one_file_are_parsed_by_several_tasks(spark, sf, tmp_path):
+    from sluice.sources import tables
+
+    documents = tables.station_payloads(spark, sf).coalesce(1)
+    S._stage_payloads(documents, f"{tmp_path}/staged")
+    staged = spark.read.parquet(f"{tmp_path}/staged")
+    assert staged.count() == documents.count()
+    assert len(staged.inputFiles()) > 1
+
+
 def test_top_days_is_a_distributed_top_k(spark, sf):
     plan = plan_of(T.top_brand_days_report(spark, sf))
     assert "TakeOrderedAndProject" in plan or "TopK" in plan or "GlobalLimit" in plan
